@@ -16,16 +16,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tablescope.functions.udaf import Average, RowCount, register_aggregator
+from tablescope.operators.relational import sql_string
 
 # Default suffix appended by ``sparkudf``.
 DEFAULT_SUFFIX = "_ok"
 
 
-def sql_string(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def register_upper(spark: SparkSession, name: str = "toup") -> None:
     """``name(s)``: full Unicode upper case; NULL gives ``''``."""
     spark.sql(

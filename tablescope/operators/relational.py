@@ -21,6 +21,16 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def sql_name(name: str) -> str:
+    """``name`` quoted as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def matches_any_like(c: Column, patterns: Iterable[str] = THROWAWAY_PATTERNS) -> Column:
     """True when ``c`` is LIKE any of ``patterns`` (case-sensitive)."""
     return reduce(lambda a, b: a | b, [c.like(p) for p in patterns])

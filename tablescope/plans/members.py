@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.registry import register_suffix, register_upper
 from tablescope.functions.text import explode_pairs
-from tablescope.operators.relational import col, latest_per_key
+from tablescope.operators.relational import col, latest_per_key, sql_name, sql_string
 
 # Text columns of the member snapshot whose value frequencies are reported.
 MEMBER_TEXT_COLUMNS = (
@@ -71,10 +71,28 @@ def column_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None)
 
 
 def approx_column_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """``(column_name, approx_distinct)``: HyperLogLog++ estimates per column, one scan."""
+    """``(column_name, approx_distinct)``: HyperLogLog++ estimates per column, one scan.
+
+    Every value is first reduced to its 64-bit hash (NULL stays NULL) and the
+    row is unpivoted into ``(column_name, hash)`` pairs, so one HyperLogLog
+    sketch per column is kept per partition and merged after a tiny shuffle.
+    (One aggregate holding a sketch per column would carry thousands of
+    buffer fields per row, which is far slower.) The estimate depends only on
+    the set of values, not on row order or partitioning.
+    """
     columns = list(columns or df.columns)
-    row = df.agg(*[F.approx_count_distinct(col(c), rsd).alias(f"__c{i}") for i, c in enumerate(columns)])
-    return _unpivot_counts(row, columns, "approx_distinct")
+    pairs = "stack({n}, {args}) AS (column_name, h)".format(
+        n=len(columns),
+        args=", ".join(
+            f"{sql_string(c)}, CASE WHEN {sql_name(c)} IS NULL THEN NULL ELSE xxhash64({sql_name(c)}) END"
+            for c in columns
+        ),
+    )
+    sketches = df.selectExpr(pairs).groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("approx_distinct"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(sketches, "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
+    )
 
 
 def sql_named_functions(spark: SparkSession, df: DataFrame, view: str = "member_profile", suffix: str = "_ok") -> DataFrame:
