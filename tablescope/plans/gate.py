@@ -49,3 +49,11 @@ def wait_until_ready(
         if clock() + interval > deadline:
             raise NotReadyError(f"only {count} of {min_rows} rows after {timeout} s")
         sleep(interval)
+
+
+# Reference SQL (DuckDB dialect; input tables registered as views by name).
+# Each statement restates what one job returns; the tests compare the job with it.
+
+READINESS_SQL = r"""
+SELECT count(*)::BIGINT AS row_count, true AS ready FROM score_rows
+"""

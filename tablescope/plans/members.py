@@ -103,3 +103,57 @@ def sql_named_functions(spark: SparkSession, df: DataFrame, view: str = "member_
     return spark.sql(
         f"SELECT member_id, toup(member_name) AS name_upper, sparkudf(member_name) AS name_suffixed FROM `{view}`"
     )
+
+
+# Reference SQL (DuckDB dialect; input tables registered as views by name).
+# Each statement restates what one job returns; the tests compare the job with it.
+
+LATEST_MEMBER_ROWS_SQL = r"""
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY updated_at DESC NULLS LAST, pt DESC) AS rn
+FROM member_profile) WHERE rn = 1
+"""
+
+EXPLODE_ATTR_PAIRS_SQL = r"""
+WITH pieces AS (
+  SELECT member_id, unnest(CASE WHEN ext_attrs = '' THEN [''] WHEN rtrim(ext_attrs, ';') = '' THEN []::VARCHAR[]
+                         ELSE string_split(rtrim(ext_attrs, ';'), ';') END) AS piece
+  FROM member_profile WHERE ext_attrs IS NOT NULL
+), parts AS (
+  SELECT member_id, CASE WHEN piece = '' THEN [''] WHEN rtrim(piece, ':') = '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(piece, ':'), ':') END AS p FROM pieces
+)
+SELECT member_id, p[1] AS col1, p[2] AS col2 FROM parts
+"""
+
+KV_KEY_COUNTS_SQL = r"""
+WITH pieces AS (
+  SELECT member_id, unnest(CASE WHEN ext_attrs = '' THEN [''] WHEN rtrim(ext_attrs, ';') = '' THEN []::VARCHAR[]
+                         ELSE string_split(rtrim(ext_attrs, ';'), ';') END) AS piece
+  FROM member_profile WHERE ext_attrs IS NOT NULL
+), parts AS (
+  SELECT member_id, CASE WHEN piece = '' THEN [''] WHEN rtrim(piece, ':') = '' THEN []::VARCHAR[]
+                    ELSE string_split(rtrim(piece, ':'), ':') END AS p FROM pieces
+)
+SELECT p[1] AS attr_key, count(*)::BIGINT AS cnt FROM parts GROUP BY 1
+"""
+
+COLUMN_VALUE_COUNTS_SQL = r"""
+SELECT 'member_name' AS column_name, member_name::VARCHAR AS value, count(*)::BIGINT AS cnt FROM member_profile GROUP BY member_name
+UNION ALL SELECT 'gender' AS column_name, gender::VARCHAR AS value, count(*)::BIGINT AS cnt FROM member_profile GROUP BY gender
+UNION ALL SELECT 'mobile' AS column_name, mobile::VARCHAR AS value, count(*)::BIGINT AS cnt FROM member_profile GROUP BY mobile
+UNION ALL SELECT 'email' AS column_name, email::VARCHAR AS value, count(*)::BIGINT AS cnt FROM member_profile GROUP BY email
+UNION ALL SELECT 'city' AS column_name, city::VARCHAR AS value, count(*)::BIGINT AS cnt FROM member_profile GROUP BY city
+UNION ALL SELECT 'ext_attrs' AS column_name, ext_attrs::VARCHAR AS value, count(*)::BIGINT AS cnt FROM member_profile GROUP BY ext_attrs
+UNION ALL SELECT 'remark' AS column_name, remark::VARCHAR AS value, count(*)::BIGINT AS cnt FROM member_profile GROUP BY remark
+UNION ALL SELECT 'legacy_code' AS column_name, legacy_code::VARCHAR AS value, count(*)::BIGINT AS cnt FROM member_profile GROUP BY legacy_code
+UNION ALL SELECT 'pt' AS column_name, pt::VARCHAR AS value, count(*)::BIGINT AS cnt FROM member_profile GROUP BY pt
+"""
+
+COLUMN_DISTINCT_COUNTS_SQL = r"""
+SELECT column_name, distinct_count::BIGINT AS distinct_count FROM (UNPIVOT (SELECT count(DISTINCT COLUMNS(*)) FROM member_profile)
+  ON COLUMNS(*) INTO NAME column_name VALUE distinct_count)
+"""
+
+SQL_NAMED_FUNCTIONS_SQL = r"""
+SELECT member_id, upper(replace(coalesce(member_name, ''), 'ß', 'SS')) AS name_upper, member_name || '_ok' AS name_suffixed FROM member_profile
+"""

@@ -281,3 +281,81 @@ def snapshot_metastore(
             raise RuntimeError(f"snapshot of {name}: copied {copied} rows, source has {source_rows}")
         counts[name] = int(copied)
     return counts
+
+
+# Reference SQL (DuckDB dialect; input tables registered as views by name).
+# Each statement restates what one job returns; the tests compare the job with it.
+
+DATA_DICTIONARY_SQL = r"""
+WITH comments AS (
+  SELECT tbl_id, max(param_value) AS table_comment FROM table_params WHERE param_key = 'comment' GROUP BY tbl_id
+)
+SELECT d.name AS database_name, t.tbl_name AS table_name, cm.table_comment, c.column_name, c.comment AS column_comment, c.integer_idx
+FROM tbls t JOIN dbs d ON t.db_id = d.db_id LEFT JOIN comments cm ON cm.tbl_id = t.tbl_id
+JOIN sds s ON s.sd_id = t.sd_id JOIN columns_v2 c ON c.cd_id = s.cd_id
+WHERE d.name = 'dw_core' AND t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp_%'
+"""
+
+DATA_DICTIONARY_ALL_SQL = r"""
+WITH comments AS (
+  SELECT tbl_id, max(param_value) AS table_comment FROM table_params WHERE param_key = 'comment' GROUP BY tbl_id
+)
+SELECT d.name AS database_name, t.tbl_name AS table_name, cm.table_comment, c.column_name, c.comment AS column_comment, c.integer_idx
+FROM tbls t JOIN dbs d ON t.db_id = d.db_id LEFT JOIN comments cm ON cm.tbl_id = t.tbl_id
+JOIN sds s ON s.sd_id = t.sd_id JOIN columns_v2 c ON c.cd_id = s.cd_id
+WHERE t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp_%'
+"""
+
+DESCRIBE_ALL_TABLES_SQL = r"""
+WITH t AS (SELECT t.*, d.name AS database_name FROM tbls t JOIN dbs d ON t.db_id = d.db_id),
+dc AS (SELECT t.tbl_id, c.* FROM t JOIN sds s ON s.sd_id = t.sd_id JOIN columns_v2 c ON c.cd_id = s.cd_id),
+n AS (SELECT tbl_id, count(*) AS n FROM dc GROUP BY tbl_id)
+SELECT t.database_name, t.tbl_name AS table_name, dc.column_name, dc.type_name AS data_type, dc.integer_idx::INT AS position, false AS is_partition
+FROM t JOIN dc ON dc.tbl_id = t.tbl_id
+UNION ALL
+SELECT t.database_name, t.tbl_name, p.pkey_name, p.pkey_type, (coalesce(n.n, 0) + p.integer_idx)::INT, true
+FROM t JOIN partition_keys p ON p.tbl_id = t.tbl_id LEFT JOIN n ON n.tbl_id = t.tbl_id
+"""
+
+TABLE_CATALOG_SUMMARY_SQL = r"""
+WITH comments AS (
+  SELECT tbl_id, max(param_value) AS table_comment FROM table_params WHERE param_key = 'comment' GROUP BY tbl_id
+),
+cc AS (SELECT cd_id, count(*) AS n FROM columns_v2 GROUP BY cd_id),
+pk AS (SELECT tbl_id, count(*) AS n FROM partition_keys GROUP BY tbl_id)
+SELECT d.name AS database_name, t.tbl_name AS table_name, t.tbl_type, cm.table_comment,
+  coalesce(cc.n, 0)::BIGINT AS column_count, coalesce(pk.n, 0)::BIGINT AS partition_key_count,
+  coalesce(t.tbl_name LIKE 'select_sql_temp_table%' OR t.tbl_name LIKE 'temp_%', false) AS throwaway
+FROM tbls t JOIN dbs d ON t.db_id = d.db_id LEFT JOIN comments cm ON cm.tbl_id = t.tbl_id
+LEFT JOIN sds s ON s.sd_id = t.sd_id LEFT JOIN cc ON cc.cd_id = s.cd_id LEFT JOIN pk ON pk.tbl_id = t.tbl_id
+"""
+
+DATABASE_SUMMARY_SQL = r"""
+WITH t AS (
+  SELECT t.*, coalesce(t.tbl_name LIKE 'select_sql_temp_table%' OR t.tbl_name LIKE 'temp_%', false) AS throwaway FROM tbls t),
+cc AS (SELECT cd_id, count(*) AS n,
+  count(*) FILTER (WHERE comment IS NULL OR regexp_full_match(comment, '[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]*')) AS blank
+  FROM columns_v2 GROUP BY cd_id),
+agg AS (SELECT t.db_id, count(*) FILTER (WHERE NOT throwaway) AS table_count, count(*) FILTER (WHERE throwaway) AS throwaway_count,
+  sum(CASE WHEN NOT throwaway THEN coalesce(cc.n, 0) END) AS column_count, sum(CASE WHEN NOT throwaway THEN coalesce(cc.blank, 0) END) AS uncommented_count
+  FROM t LEFT JOIN sds s ON s.sd_id = t.sd_id LEFT JOIN cc ON cc.cd_id = s.cd_id GROUP BY t.db_id)
+SELECT d.name AS database_name, coalesce(table_count, 0)::BIGINT AS table_count, coalesce(throwaway_count, 0)::BIGINT AS throwaway_count,
+  coalesce(column_count, 0)::BIGINT AS column_count, coalesce(uncommented_count, 0)::BIGINT AS uncommented_count
+FROM dbs d LEFT JOIN agg ON agg.db_id = d.db_id
+"""
+
+COLUMN_COMMENT_GAPS_SQL = r"""
+SELECT d.name AS database_name, t.tbl_name AS table_name, c.column_name, c.integer_idx
+FROM tbls t JOIN dbs d ON t.db_id = d.db_id JOIN sds s ON s.sd_id = t.sd_id JOIN columns_v2 c ON c.cd_id = s.cd_id
+WHERE t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp_%'
+  AND (c.comment IS NULL OR regexp_full_match(c.comment, '[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]*'))
+"""
+
+METASTORE_ORPHANS_SQL = r"""
+SELECT 'table_without_db' AS kind, tbl_id::BIGINT AS id FROM tbls WHERE db_id IS NULL OR db_id NOT IN (SELECT db_id FROM dbs)
+UNION ALL SELECT 'table_without_sd', tbl_id FROM tbls WHERE sd_id IS NULL OR sd_id NOT IN (SELECT sd_id FROM sds)
+UNION ALL SELECT 'sd_without_columns', sd_id FROM sds WHERE sd_id IN (SELECT sd_id FROM tbls WHERE sd_id IS NOT NULL)
+  AND (cd_id IS NULL OR cd_id NOT IN (SELECT cd_id FROM columns_v2))
+UNION ALL SELECT DISTINCT 'params_without_table', tbl_id FROM table_params WHERE tbl_id NOT IN (SELECT tbl_id FROM tbls)
+UNION ALL SELECT DISTINCT 'pkeys_without_table', tbl_id FROM partition_keys WHERE tbl_id NOT IN (SELECT tbl_id FROM tbls)
+"""

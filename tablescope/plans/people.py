@@ -161,3 +161,64 @@ def profile_json_people(lines: DataFrame, column: str = "value") -> DataFrame:
         "unempty_num",
         raw_percent("unempty_num", "total_num").alias("saturation"),
     )
+
+
+# Reference SQL (DuckDB dialect; input tables registered as views by name).
+# Each statement restates what one job returns; the tests compare the job with it.
+
+VALIDATE_PEOPLE_LINES_SQL = r"""
+WITH checked AS (
+  SELECT file_name, line_no, value,
+    CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(value, ' '), ' ') END AS f
+  FROM person_lines
+), typed AS (
+  SELECT file_name, line_no, f,
+    CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS age
+  FROM checked
+), judged AS (
+  SELECT file_name, line_no,
+    CASE WHEN len(f) < 2 THEN 'missing_age' WHEN age IS NULL THEN 'bad_age' END AS error,
+    f[1] AS name, age
+  FROM typed
+)
+SELECT file_name, line_no, CASE WHEN error IS NULL THEN name END AS name, CASE WHEN error IS NULL THEN age END AS age, error FROM judged
+"""
+
+INGEST_PEOPLE_SQL = r"""
+WITH checked AS (
+  SELECT file_name, line_no, value,
+    CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(value, ' '), ' ') END AS f
+  FROM person_lines
+), typed AS (
+  SELECT file_name, line_no, f,
+    CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS age
+  FROM checked
+), judged AS (
+  SELECT file_name, line_no,
+    CASE WHEN len(f) < 2 THEN 'missing_age' WHEN age IS NULL THEN 'bad_age' END AS error,
+    f[1] AS name, age
+  FROM typed
+)
+SELECT name, age FROM judged WHERE file_name NOT IN (SELECT file_name FROM judged WHERE error IS NOT NULL)
+"""
+
+PEOPLE_NAME_FREQUENCY_SQL = r"""
+WITH checked AS (
+  SELECT file_name, line_no, value,
+    CASE WHEN value = '' THEN [''] WHEN rtrim(value, ' ') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(value, ' '), ' ') END AS f
+  FROM person_lines
+), typed AS (
+  SELECT file_name, line_no, f,
+    CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS age
+  FROM checked
+), judged AS (
+  SELECT file_name, line_no,
+    CASE WHEN len(f) < 2 THEN 'missing_age' WHEN age IS NULL THEN 'bad_age' END AS error,
+    f[1] AS name, age
+  FROM typed
+)
+SELECT name AS value, count(*)::BIGINT AS count FROM judged WHERE file_name NOT IN (SELECT file_name FROM judged WHERE error IS NOT NULL) GROUP BY name
+"""

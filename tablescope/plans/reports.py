@@ -246,3 +246,197 @@ def column_profile(df: DataFrame, exclude: Sequence[str] = ("pt",)) -> DataFrame
 def empty_report(spark: SparkSession, style: str = "raw") -> DataFrame:
     schema = _COUNTS_SCHEMA.add("saturation", T.StringType())
     return spark.createDataFrame([], schema)
+
+
+# Reference SQL (DuckDB dialect; input tables registered as views by name).
+# Each statement restates what one job returns; the tests compare the job with it.
+
+FILL_RATE_REPORT_SQL = r"""
+WITH kept AS (
+  SELECT t.tbl_id, t.sd_id, t.tbl_name, d.name AS database_name
+  FROM tbls t JOIN dbs d ON t.db_id = d.db_id
+  WHERE d.name = 'ods_member' AND t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp_%'
+), prof AS (
+  SELECT 'member_profile' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM member_profile) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'score_rows' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM score_rows) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'word_lines' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM word_lines) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'person_lines' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM person_lines) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'person_json' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM person_json) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'member_tags_wide' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM member_tags_wide) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+), comments AS (
+  SELECT tbl_id, max(param_value) AS table_comment FROM table_params WHERE param_key = 'comment' GROUP BY tbl_id
+),
+reg AS (
+  SELECT k.database_name, k.tbl_name AS table_name, cm.table_comment, c.column_name, c.comment AS column_comment,
+         c.integer_idx::BIGINT AS field_sort, p.total_num::BIGINT AS total_num, p.unempty_num::BIGINT AS unempty_num
+  FROM kept k LEFT JOIN comments cm ON cm.tbl_id = k.tbl_id
+  JOIN sds s ON s.sd_id = k.sd_id JOIN columns_v2 c ON c.cd_id = s.cd_id
+  JOIN prof p ON p.table_name = k.tbl_name AND upper(p.column_name) = upper(c.column_name)
+)
+SELECT database_name, table_name, table_comment, column_name, column_comment, field_sort, total_num, unempty_num,
+       CASE WHEN unempty_num = total_num THEN '100.00%' ELSE (unempty_num::DOUBLE / total_num * 100)::VARCHAR || '%' END AS saturation FROM reg
+"""
+
+NULL_REPORT_SQL = r"""
+WITH kept AS (
+  SELECT t.tbl_id, t.sd_id, t.tbl_name, d.name AS database_name
+  FROM tbls t JOIN dbs d ON t.db_id = d.db_id
+  WHERE d.name = 'ods_member' AND t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp_%'
+), prof AS (
+  SELECT 'member_profile' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM member_profile) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'score_rows' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM score_rows) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'word_lines' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM word_lines) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'person_lines' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM person_lines) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'person_json' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM person_json) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'member_tags_wide' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM member_tags_wide) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+), comments AS (
+  SELECT tbl_id, max(param_value) AS table_comment FROM table_params WHERE param_key = 'comment' GROUP BY tbl_id
+),
+reg AS (
+  SELECT k.database_name, k.tbl_name AS table_name, cm.table_comment, c.column_name, c.comment AS column_comment,
+         c.integer_idx::BIGINT AS field_sort, p.total_num::BIGINT AS total_num, p.unempty_num::BIGINT AS unempty_num
+  FROM kept k LEFT JOIN comments cm ON cm.tbl_id = k.tbl_id
+  JOIN sds s ON s.sd_id = k.sd_id JOIN columns_v2 c ON c.cd_id = s.cd_id
+  JOIN prof p ON p.table_name = k.tbl_name AND upper(p.column_name) = upper(c.column_name)
+)
+SELECT database_name, table_name, table_comment, column_name, column_comment, field_sort, total_num,
+       total_num - unempty_num AS empty_num, CASE WHEN total_num = 0 THEN '100.00%' ELSE (((unempty_num) * 20000 + total_num) // (2 * total_num) // 100)::VARCHAR || '.' || CASE WHEN (((unempty_num) * 20000 + total_num) // (2 * total_num) % 100) % 10 = 0 THEN ((((unempty_num) * 20000 + total_num) // (2 * total_num) % 100) // 10)::VARCHAR ELSE lpad((((unempty_num) * 20000 + total_num) // (2 * total_num) % 100)::VARCHAR, 2, '0') END || '%' END AS saturation FROM reg
+"""
+
+NULL_REPORT_ALPHA_SQL = r"""
+WITH kept AS (
+  SELECT t.tbl_id, t.sd_id, t.tbl_name, d.name AS database_name
+  FROM tbls t JOIN dbs d ON t.db_id = d.db_id
+  WHERE d.name = 'ods_member' AND t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp_%'
+), prof AS (
+  SELECT 'member_profile' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM member_profile) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'score_rows' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM score_rows) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'word_lines' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM word_lines) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'person_lines' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM person_lines) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'person_json' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM person_json) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'member_tags_wide' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM member_tags_wide) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+), comments AS (
+  SELECT tbl_id, max(param_value) AS table_comment FROM table_params WHERE param_key = 'comment' GROUP BY tbl_id
+),
+reg AS (
+  SELECT k.database_name, k.tbl_name AS table_name, cm.table_comment, c.column_name, c.comment AS column_comment,
+         c.integer_idx::BIGINT AS field_sort, p.total_num::BIGINT AS total_num, p.unempty_num::BIGINT AS unempty_num
+  FROM kept k LEFT JOIN comments cm ON cm.tbl_id = k.tbl_id
+  JOIN sds s ON s.sd_id = k.sd_id JOIN columns_v2 c ON c.cd_id = s.cd_id
+  JOIN prof p ON p.table_name = k.tbl_name AND upper(p.column_name) = upper(c.column_name)
+)
+SELECT database_name, table_name, table_comment, column_name, column_comment,
+       row_number() OVER (PARTITION BY table_name ORDER BY column_name COLLATE "C")::BIGINT AS field_sort, total_num,
+       total_num - unempty_num AS empty_num, CASE WHEN total_num = 0 THEN '100.00%' ELSE (((unempty_num) * 20000 + total_num) // (2 * total_num) // 100)::VARCHAR || '.' || CASE WHEN (((unempty_num) * 20000 + total_num) // (2 * total_num) % 100) % 10 = 0 THEN ((((unempty_num) * 20000 + total_num) // (2 * total_num) % 100) // 10)::VARCHAR ELSE lpad((((unempty_num) * 20000 + total_num) // (2 * total_num) % 100)::VARCHAR, 2, '0') END || '%' END AS saturation FROM reg
+"""
+
+TABLE_REPORT_SQL = r"""
+WITH kept AS (
+  SELECT t.tbl_id, t.sd_id, t.tbl_name, d.name AS database_name
+  FROM tbls t JOIN dbs d ON t.db_id = d.db_id
+  WHERE d.name = 'ods_member' AND t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp_%'
+), prof AS (
+  SELECT 'member_profile' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM member_profile) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'score_rows' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM score_rows) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'word_lines' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM word_lines) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'person_lines' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM person_lines) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'person_json' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM person_json) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'member_tags_wide' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM member_tags_wide) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+), comments AS (
+  SELECT tbl_id, max(param_value) AS table_comment FROM table_params WHERE param_key = 'comment' GROUP BY tbl_id
+),
+reg AS (
+  SELECT k.database_name, k.tbl_name AS table_name, cm.table_comment, c.column_name, c.comment AS column_comment,
+         c.integer_idx::BIGINT AS field_sort, p.total_num::BIGINT AS total_num, p.unempty_num::BIGINT AS unempty_num
+  FROM kept k LEFT JOIN comments cm ON cm.tbl_id = k.tbl_id
+  JOIN sds s ON s.sd_id = k.sd_id JOIN columns_v2 c ON c.cd_id = s.cd_id
+  JOIN prof p ON p.table_name = k.tbl_name AND upper(p.column_name) = upper(c.column_name)
+)
+SELECT database_name, upper(table_name) AS table_name, table_comment, upper(column_name) AS column_name, column_comment,
+       field_sort, total_num, unempty_num, CASE WHEN unempty_num = total_num THEN '100.00%' ELSE (unempty_num::DOUBLE / total_num * 100)::VARCHAR || '%' END AS saturation FROM reg WHERE table_name = 'member_profile'
+"""
+
+SPARSE_COLUMNS_SQL = r"""
+WITH kept AS (
+  SELECT t.tbl_id, t.sd_id, t.tbl_name, d.name AS database_name
+  FROM tbls t JOIN dbs d ON t.db_id = d.db_id
+  WHERE d.name = 'ods_member' AND t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp_%'
+), prof AS (
+  SELECT 'member_profile' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM member_profile) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'score_rows' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM score_rows) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'word_lines' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM word_lines) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'person_lines' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM person_lines) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'person_json' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM person_json) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'member_tags_wide' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM member_tags_wide) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+), comments AS (
+  SELECT tbl_id, max(param_value) AS table_comment FROM table_params WHERE param_key = 'comment' GROUP BY tbl_id
+),
+reg AS (
+  SELECT k.database_name, k.tbl_name AS table_name, cm.table_comment, c.column_name, c.comment AS column_comment,
+         c.integer_idx::BIGINT AS field_sort, p.total_num::BIGINT AS total_num, p.unempty_num::BIGINT AS unempty_num
+  FROM kept k LEFT JOIN comments cm ON cm.tbl_id = k.tbl_id
+  JOIN sds s ON s.sd_id = k.sd_id JOIN columns_v2 c ON c.cd_id = s.cd_id
+  JOIN prof p ON p.table_name = k.tbl_name AND upper(p.column_name) = upper(c.column_name)
+)
+SELECT table_name, column_name, total_num, unempty_num FROM reg WHERE total_num > 0 AND 2 * unempty_num < total_num
+"""
+
+TABLE_ROW_COUNTS_SQL = r"""
+WITH kept AS (
+  SELECT t.tbl_id, t.sd_id, t.tbl_name, d.name AS database_name
+  FROM tbls t JOIN dbs d ON t.db_id = d.db_id
+  WHERE d.name = 'ods_member' AND t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp_%'
+), prof AS (
+  SELECT 'member_profile' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM member_profile) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'score_rows' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM score_rows) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'word_lines' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM word_lines) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'person_lines' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM person_lines) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'person_json' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM person_json) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+  UNION ALL
+  SELECT 'member_tags_wide' AS table_name, column_name, __total AS total_num, unempty_num FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(*)) FROM member_tags_wide) ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num)
+)
+SELECT DISTINCT k.tbl_name AS table_name, p.total_num::BIGINT AS total_num FROM kept k JOIN prof p ON p.table_name = k.tbl_name
+"""
+
+COLUMN_PROFILE_SQL = r"""
+WITH p AS (SELECT * FROM (UNPIVOT (SELECT count(*) AS __total, count(COLUMNS(* EXCLUDE (pt))) FROM member_profile)
+  ON COLUMNS(* EXCLUDE (__total)) INTO NAME column_name VALUE unempty_num))
+SELECT column_name, (SELECT ordinal_position - 1 FROM (SELECT column_name AS cn, row_number() OVER () AS ordinal_position FROM (DESCRIBE member_profile)) WHERE cn = p.column_name)::BIGINT AS field_sort,
+  __total::BIGINT AS total_num, (__total - unempty_num)::BIGINT AS empty_num, unempty_num::BIGINT AS unempty_num,
+  CASE WHEN __total = 0 THEN '100.00%' ELSE (((unempty_num) * 20000 + __total) // (2 * __total) // 100)::VARCHAR || '.' || CASE WHEN (((unempty_num) * 20000 + __total) // (2 * __total) % 100) % 10 = 0 THEN ((((unempty_num) * 20000 + __total) // (2 * __total) % 100) // 10)::VARCHAR ELSE lpad((((unempty_num) * 20000 + __total) // (2 * __total) % 100)::VARCHAR, 2, '0') END || '%' END AS saturation FROM p
+"""
+
+FILL_RATE_BY_DAY_SQL = r"""
+WITH p AS (SELECT * FROM (UNPIVOT (SELECT pt, count(*) AS total_num, count(COLUMNS(* EXCLUDE (pt))) FROM member_profile GROUP BY pt)
+  ON COLUMNS(* EXCLUDE (pt, total_num)) INTO NAME column_name VALUE unempty_num))
+SELECT pt, column_name, total_num::BIGINT AS total_num, unempty_num::BIGINT AS unempty_num, CASE WHEN unempty_num = total_num THEN '100.00%' ELSE (unempty_num::DOUBLE / total_num * 100)::VARCHAR || '%' END AS saturation FROM p
+"""

@@ -58,3 +58,37 @@ def names_with_suffix(df: DataFrame, suffix: str = "_ok") -> DataFrame:
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row (NULL equals NULL, NaN equals NaN)."""
     return df.dropDuplicates()
+
+
+# Reference SQL (DuckDB dialect; input tables registered as views by name).
+# Each statement restates what one job returns; the tests compare the job with it.
+
+NAMES_WITH_SUFFIX_SQL = r"""
+SELECT name, age, score, name || '_ok' AS name_suffixed FROM score_rows
+"""
+
+NAME_COUNTS_SQL = r"""
+SELECT name, count(*)::BIGINT AS cnt FROM score_rows GROUP BY name
+"""
+
+NAME_COUNTS_IGNORE_CASE_SQL = r"""
+SELECT upper(replace(name, 'ß', 'SS')) AS name_upper, count(*)::BIGINT AS cnt FROM score_rows GROUP BY 1
+"""
+
+SCORE_AVERAGE_SQL = r"""
+SELECT name, CASE WHEN count(score) FILTER (WHERE isnan(score)) > 0 THEN 'NaN'::DOUBLE ELSE avg(score) END AS avg_score FROM score_rows GROUP BY name
+"""
+
+CUSTOM_AVERAGE_SQL = r"""
+SELECT subject, CASE WHEN count(score) FILTER (WHERE isnan(score)) > 0 THEN 'NaN'::DOUBLE ELSE avg(score) END AS avg_score FROM score_rows GROUP BY subject
+"""
+
+NAME_SCORE_SUMMARY_SQL = r"""
+SELECT name, count(*)::BIGINT AS row_count, count(score)::BIGINT AS score_count,
+  CASE WHEN count(score) FILTER (WHERE isnan(score)) > 0 THEN 'NaN'::DOUBLE ELSE avg(score) END AS avg_score,
+  min(score) AS min_score, max(score) AS max_score FROM score_rows GROUP BY name
+"""
+
+DEDUPE_ROWS_SQL = r"""
+SELECT DISTINCT * FROM score_rows
+"""

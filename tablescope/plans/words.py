@@ -179,3 +179,16 @@ def approx_frequent_words(
         .where(F.col("approx_count") >= F.lit(threshold))
         .where(F.lit(total) > 0)
     )
+
+
+# Reference SQL (DuckDB dialect; input tables registered as views by name).
+# Each statement restates what one job returns; the tests compare the job with it.
+
+WORD_COUNT_SQL = r"""
+SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest(CASE WHEN value = '' THEN [''] WHEN rtrim(value, ',') = '' THEN []::VARCHAR[]
+     ELSE string_split(rtrim(value, ','), ',') END) AS word FROM word_lines) GROUP BY word
+"""
+
+VALUE_COUNT_SQL = r"""
+SELECT member_id::VARCHAR AS value, count(*)::BIGINT AS count FROM member_profile GROUP BY 1
+"""

@@ -120,3 +120,13 @@ def stream_ingest_people(
     run_to_end(stream, checkpoint, load, output_mode="append")
     spark: SparkSession = stream.sparkSession
     return spark.read.format(fmt).load(target).select("name", "age")
+
+
+# Reference SQL (DuckDB dialect; input tables registered as views by name).
+# Each statement restates what one job returns; the tests compare the job with it.
+
+STREAM_FILL_RATE_SQL = r"""
+WITH p AS (SELECT * FROM (UNPIVOT (SELECT count(*) AS total_num, count(COLUMNS(* EXCLUDE (pt))) FROM member_profile)
+  ON COLUMNS(* EXCLUDE (total_num)) INTO NAME column_name VALUE unempty_num))
+SELECT column_name, total_num::BIGINT AS total_num, unempty_num::BIGINT AS unempty_num, CASE WHEN unempty_num = total_num THEN '100.00%' ELSE (unempty_num::DOUBLE / total_num * 100)::VARCHAR || '%' END AS saturation FROM p
+"""
