@@ -125,6 +125,10 @@ def aggregate(
         for batch in batches:
             if batch.num_rows == 0:
                 continue
+            if not keys:
+                values = batch.column(batch.schema.get_field_index("__value"))
+                states[()] = agg.update(states.get((), agg.initialize()), values)
+                continue
             table = pa.Table.from_batches([batch]).append_column(
                 "__row", pa.array(range(batch.num_rows), pa.int64())
             )
