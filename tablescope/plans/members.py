@@ -23,8 +23,11 @@ def latest_member_rows(df: DataFrame, key: str = "member_id", updated: str = "up
 
     Uses ``max_by`` over ``(updated is not null, updated, day)``, a partial
     aggregate: a member with very many rows never lands whole in one task.
+    Rows still tied are broken by a hash of the whole row, so the pick does
+    not depend on partitioning or row order.
     """
-    order_key = F.struct(F.col(updated).isNotNull(), F.col(updated), F.col(day))
+    row_hash = F.xxhash64(*[col(c) for c in df.columns])
+    order_key = F.struct(F.col(updated).isNotNull(), F.col(updated), F.col(day), row_hash)
     return latest_per_key(df, [key], order_key)
 
 
