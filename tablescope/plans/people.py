@@ -86,6 +86,17 @@ def read_people_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def ingest_people_files(
+    spark: SparkSession, source: str, target: str, fmt: str = "parquet", quarantine: str | None = None
+) -> DataFrame:
+    """Load the space-delimited text files under ``source`` into ``target``.
+
+    Each file is one load: it is appended whole when every line is valid and
+    rejected otherwise. Returns the rejected files (by path).
+    """
+    return ingest_people(read_people_text(spark, source), target, fmt, quarantine)
+
+
 def _json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
