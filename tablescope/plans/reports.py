@@ -34,6 +34,7 @@ from tablescope.functions.percent import raw_percent, rounded_percent
 from tablescope.operators.profile import column_counts, profile
 from tablescope.operators.relational import broadcast_bounded, cluster_sort, union_all
 from tablescope.plans.metastore import Metastore, data_dictionary, tables_of
+from tablescope.session import fresh_dir
 from tablescope.sources.catalog import save_table
 
 # Report tables written by the database jobs.
@@ -62,13 +63,36 @@ def kept_table_names(meta: Metastore, database: str) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-def _profiles(source, names: Sequence[str]) -> tuple[DataFrame | None, int]:
+# Tables profiled per plan. Larger databases are profiled in batches whose
+# counts are staged as Parquet in the shared folder, which keeps each plan
+# small; every table is still scanned exactly once.
+TABLES_PER_PLAN = 200
+
+
+def _batch_counts(source, names: Sequence[str]) -> tuple[DataFrame, int]:
     frames, width = [], 0
     for name in names:
         df = source.load(name)
         width += len(df.columns)
         frames.append(column_counts(df).withColumn("table_name", F.lit(name)))
-    return (union_all(frames) if frames else None), width
+    return union_all(frames), width
+
+
+def _profiles(source, names: Sequence[str], per_plan: int | None = None) -> tuple[DataFrame | None, int]:
+    per_plan = per_plan or TABLES_PER_PLAN
+    if not names:
+        return None, 0
+    if len(names) <= per_plan:
+        return _batch_counts(source, names)
+    first = source.load(names[0])
+    spark = first.sparkSession
+    staging = fresh_dir(spark, "column_counts")
+    width = 0
+    for start in range(0, len(names), per_plan):
+        counts, batch_width = _batch_counts(source, names[start : start + per_plan])
+        width += batch_width
+        counts.write.mode("append").parquet(staging)
+    return spark.read.parquet(staging), width
 
 
 def registered_counts(

@@ -203,3 +203,13 @@ def test_metastore_audits(spark):
     assert catalog["template"].throwaway and not catalog["tmp_x"].throwaway and not catalog["temp"].throwaway
     assert (catalog["t"].column_count, catalog["t"].partition_key_count) == (4, 1)
     assert catalog["no_sd"].column_count == 0
+
+
+def test_staged_batches_give_the_same_report(spark, scratch, monkeypatch):
+    meta = small_metastore(spark)
+    write_tables(spark, scratch)
+    source = FolderTables(spark, scratch)
+    whole = sorted(tuple(r) for r in reports.fill_rate_rows(meta, source, "shop").collect())
+    monkeypatch.setattr(reports, "TABLES_PER_PLAN", 1)
+    staged = sorted(tuple(r) for r in reports.fill_rate_rows(meta, source, "shop").collect())
+    assert staged == whole
