@@ -26,7 +26,7 @@ from tablescope.plans import members, metastore, people, reports, scores, words
 from tablescope.plans.gate import wait_until_ready
 from tablescope.session import fresh_dir, work_dir
 from tablescope.sources.catalog import save_table
-from tablescope.sources.tables import FolderTables
+from tablescope.sources.tables import CatalogTables, FolderTables
 from tablescope.streaming import jobs as streams
 from tablescope.streaming.core import file_stream
 
@@ -93,6 +93,19 @@ def fill_rate_report(spark: SparkSession, data_dir: str, database: str = DEFAULT
     return reports.write_report(rows, reports.FILL_RATE_TABLE, location=_table_location(spark, reports.FILL_RATE_TABLE))
 
 
+def catalog_fill_rate_report(spark: SparkSession, metastore_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The fill-rate report over tables of the session catalog.
+
+    The metastore extract is read from ``metastore_dir``; each kept table's
+    data is the catalog table ``database.<name>``. The report is written as
+    ``database.result_hive_meta_info``.
+    """
+    meta = _meta(spark, metastore_dir)
+    rows = reports.fill_rate_rows(meta, CatalogTables(spark, database), database)
+    name = f"{database}.{reports.FILL_RATE_TABLE}"
+    return reports.write_report(rows, name, location=_table_location(spark, f"{database}.{reports.FILL_RATE_TABLE}"))
+
+
 def null_report(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """The database null report, written as ``result_table_information``."""
     source = FolderTables(spark, data_dir)
