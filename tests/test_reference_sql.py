@@ -61,10 +61,7 @@ def test_job_matches_reference_sql(spark, small_dir, job, sql):
     assert got == want, f"only in job: {list((got - want).items())[:3]}; only in SQL: {list((want - got).items())[:3]}"
 
 
-ODD_CASES = [c for c in CASES if c[0] in (jobs.fill_rate_report, jobs.null_report, jobs.dedupe_rows,
-                                           jobs.kv_key_counts, jobs.validate_people_lines, jobs.ingest_people_text,
-                                           jobs.column_distinct_counts, jobs.name_score_summary, jobs.word_count_sorted,
-                                           jobs.data_dictionary_all, jobs.database_summary)]
+ODD_CASES = [c for c in CASES if c[0] is not jobs.latest_member_rows]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
