@@ -15,7 +15,8 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 6)
+        # Ten significant digits: sums in a different order differ in the last bits.
+        return "NaN" if math.isnan(v) else float(f"{v:.10g}")
     if isinstance(v, (datetime.datetime, datetime.date)):
         return v.isoformat()
     if isinstance(v, dict):
