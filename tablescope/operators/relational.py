@@ -41,6 +41,12 @@ def exclude_like(df: DataFrame, column: str, patterns: Iterable[str] = THROWAWAY
     return df.where(~matches_any_like(F.col(column), patterns))
 
 
+def drop_prefixed(df: DataFrame, column: str, prefix: str = "#") -> DataFrame:
+    """Rows whose ``column`` does not start with ``prefix`` (NULLs are kept)."""
+    c = F.col(column)
+    return df.where(c.isNull() | ~c.startswith(prefix))
+
+
 def is_blank(c: Column) -> Column:
     """NULL, empty, or only Unicode white space (ideographic space included)."""
     return c.isNull() | c.rlike(r"(?U)^\s*$")

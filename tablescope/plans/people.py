@@ -37,6 +37,28 @@ def validate_people_lines(lines: DataFrame, column: str = "value", keys=("file_n
     )
 
 
+def parse_people(lines: DataFrame, column: str = "value", on_error: str = "fail") -> DataFrame:
+    """Typed ``(name, age)`` rows from ``name age [extra...]`` lines.
+
+    ``on_error='fail'`` makes the job fail on the first malformed line (the
+    error names the problem and the line); ``'null'`` keeps such lines with
+    NULL fields; ``'drop'`` leaves them out.
+    """
+    parsed = parse_name_age(F.col(column))
+    rows = lines.select(F.col(column).alias("__line"), parsed.alias("p"))
+    if on_error == "fail":
+        checked = F.when(
+            F.col("p.error").isNotNull(),
+            F.raise_error(F.concat(F.lit("malformed line ("), F.col("p.error"), F.lit("): "), F.col("__line"))),
+        )
+        return rows.select(F.coalesce(checked.cast("string"), F.col("p.name")).alias("name"), F.col("p.age").alias("age"))
+    if on_error == "drop":
+        rows = rows.where(F.col("p.error").isNull())
+    elif on_error != "null":
+        raise ValueError(f"unknown on_error: {on_error!r}")
+    return rows.select(F.col("p.name").alias("name"), F.col("p.age").alias("age"))
+
+
 def rejected_files(checked: DataFrame, file_column: str = "file_name") -> DataFrame:
     """Distinct files holding at least one invalid line, with their first error."""
     return (

@@ -26,13 +26,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.functions.percent import raw_percent, rounded_percent
 from tablescope.operators.profile import column_counts, profile
-from tablescope.operators.relational import broadcast_bounded, cluster_sort, union_all
+from tablescope.operators.relational import broadcast_bounded, cluster_sort, number_rows, union_all
 from tablescope.plans.metastore import Metastore, data_dictionary, tables_of
 from tablescope.session import fresh_dir
 from tablescope.sources.catalog import save_table
@@ -152,8 +152,8 @@ def null_report_rows(meta: Metastore, source, database: str, field_order: str =
     """
     rows = registered_counts(meta, source, database)
     if field_order == "name":
-        w = Window.partitionBy("table_name").orderBy("column_name")
-        rows = rows.withColumn("field_sort", F.row_number().over(w).cast("bigint"))
+        rows = number_rows(rows.drop("field_sort"), ["table_name"], [F.col("column_name")], "field_sort")
+        rows = rows.withColumn("field_sort", F.col("field_sort").cast("bigint"))
     elif field_order != "position":
         raise ValueError(f"unknown field order: {field_order!r}")
     return rows.select(
