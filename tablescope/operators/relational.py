@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 THROWAWAY_PATTERNS = ("select_sql_temp_table%", "temp_%")
 
 # Above this many rows a side with a known row count is not broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 100_000
 
 
 def col(name: str) -> Column:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.percent import raw_percent
-from tablescope.operators.profile import column_counts
 from tablescope.plans.people import accepted_people
 from tablescope.plans.words import tokens
 from tablescope.streaming.core import replace_table, run_to_end

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tablescope.operators.profile import column_counts, profile
 from tablescope.plans import metastore, reports

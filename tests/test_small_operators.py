@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.percent import safe_percent
@@ -61,4 +60,3 @@ def test_cluster_sort_union_count_by(spark):
         keys = [(r.table_name, r.field_sort) for r in part]
         assert keys == sorted(keys)
     assert {r.table_name: r["count"] for r in count_by(both, "table_name").collect()} == {"t1": 3, "t2": 1}
-    assert Window is not None

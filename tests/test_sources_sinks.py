@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tablescope.plans.metastore import METASTORE_TABLES, snapshot_metastore
 from tablescope.sources import catalog, files, jdbc, sinks
@@ -119,4 +118,3 @@ def test_snapshot_metastore_copies_whole_tables(spark, scratch, small_dir):
     # A rerun replaces the snapshot rather than adding to it.
     snapshot_metastore(spark, url, f"{scratch}/snap", {"driver": DERBY}, tables=["dbs"])
     assert spark.read.parquet(f"{scratch}/snap/dbs").count() == spark.read.parquet(f"{small_dir}/dbs.parquet").count()
-    assert F is not None

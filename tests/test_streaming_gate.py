@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tablescope.plans.gate import NotReadyError, readiness, wait_until_ready
 from tablescope.streaming import jobs as streams
@@ -91,4 +90,3 @@ def test_gate_sees_new_rows(spark, scratch):
 
     out = wait_until_ready(lambda: spark.read.parquet(path), min_rows=3, interval=3, timeout=100, sleep=sleep).first()
     assert out.row_count == 6
-    assert F is not None

@@ -1,5 +1,3 @@
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,4 +123,3 @@ def test_split_tokens_property(spark):
     df = spark.createDataFrame([(s,) for s in samples], "value string")
     for r in df.select("value", split_tokens("value").alias("t")).collect():
         assert r.t == java_split(r.value, ","), repr(r.value)
-    assert re is not None

@@ -1,7 +1,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablescope.plans import people, words
 from tablescope.sources.sinks import paths_overlap
