@@ -134,13 +134,17 @@ def parse_person_json(col: Column | str) -> Column:
     time. Keys are case-sensitive; other keys are ignored.
     """
     text = F.col(col) if isinstance(col, str) else col
-    trimmed = F.trim(text)
-    v = F.try_parse_json(text)
+    # Parsing the line wrapped in [ ] makes a second value on the line (for
+    # example two objects) a syntax error or a second element, so "exactly one
+    # object" is one parse plus a look at element 1.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    v = F.try_variant_get(wrapped, "$[0]", "variant")
     is_object = (
-        v.isNotNull()
-        & _json_type(v).startswith("OBJECT")
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
+        wrapped.isNotNull()
+        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        & F.coalesce(_json_type(v).startswith("OBJECT"), F.lit(False))
+        & text.rlike(r"^[ \t\r\n]*\{")
+        & text.rlike(r"\}[ \t\r\n]*$")
     )
     name_v = F.try_variant_get(v, "$.name", "variant")
     name = F.when(_json_type(name_v) == "STRING", F.try_variant_get(v, "$.name", "string"))

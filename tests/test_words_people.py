@@ -130,18 +130,19 @@ JSON_CASES = [
     ('{"Name":"x","age":"31"}', (None, None, None)),
     ('{"name":12,"age":31.5,"timestamp":"2026-02-30 10:00:00"}', (None, None, None)),
     ('{"name":null,"age":null,"tags":["a"],"src":{"k":1}}', (None, None, None)),
+    ('\t{"name":"tab", "age": 1e2}\r', ("tab", 100, None)),
 ]
 
 
 def test_read_people_json(spark):
-    bad = ["", "[1,2]", '{"name":"x"', "null", '"text"']
+    bad = ["", "[1,2]", '{"name":"x"', "null", '"text"', '{"name":"a"} {"name":"b"}', '{"name":"a"},{"name":"b"}']
     data = [("f", i, s) for i, (s, _) in enumerate(JSON_CASES)] + [("f", 100 + i, s) for i, s in enumerate(bad)]
     df = spark.createDataFrame(data, "file_name string, line_no bigint, value string")
     rows, quarantine = people.read_people_json(df)
     got = {r.line_no: (r.name, r.age, r.ts.isoformat() if r.ts else None) for r in rows.collect()}
     assert got == {i: want for i, (_, want) in enumerate(JSON_CASES)}
-    assert sorted(r.line_no for r in quarantine.collect()) == [100, 101, 102, 103, 104]
+    assert sorted(r.line_no for r in quarantine.collect()) == [100, 101, 102, 103, 104, 105, 106]
     upper = {r.line_no: r.name_upper for r in people.json_names_upper(df).collect()}
     assert upper[0] == "ANN" and upper[2] == "" and upper[1] == " BÉ "
     prof = {r.field_name: (r.total_num, r.unempty_num) for r in people.profile_json_people(df).collect()}
-    assert prof == {"name": (5, 2), "age": (5, 2), "ts": (5, 2)}
+    assert prof == {"name": (6, 3), "age": (6, 3), "ts": (6, 2)}
