@@ -78,14 +78,14 @@ def _batch_counts(source, names: Sequence[str]) -> tuple[DataFrame, int]:
     return union_all(frames), width
 
 
-def _profiles(source, names: Sequence[str], per_plan: int | None = None) -> tuple[DataFrame | None, int]:
+def _profiles(
+    spark: SparkSession, source, names: Sequence[str], per_plan: int | None = None
+) -> tuple[DataFrame | None, int]:
     per_plan = per_plan or TABLES_PER_PLAN
     if not names:
         return None, 0
     if len(names) <= per_plan:
         return _batch_counts(source, names)
-    first = source.load(names[0])
-    spark = first.sparkSession
     staging = fresh_dir(spark, "column_counts")
     width = 0
     for start in range(0, len(names), per_plan):
@@ -113,7 +113,7 @@ def registered_counts(
     if tables is not None:
         wanted = set(tables)
         names = [n for n in names if n in wanted]
-    counts, width = _profiles(source, names)
+    counts, width = _profiles(spark, source, names)
     if counts is None:
         return spark.createDataFrame([], _COUNTS_SCHEMA)
     dictionary = data_dictionary(meta, database, ordered=False)

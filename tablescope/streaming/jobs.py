@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.percent import raw_percent
+from tablescope.operators.profile import count_expressions, unpivot_expression
 from tablescope.plans.people import accepted_people
 from tablescope.plans.words import tokens
 from tablescope.streaming.core import replace_table, run_to_end
@@ -53,20 +54,12 @@ def stream_fill_rate(stream: DataFrame, result: str, checkpoint: str, exclude=("
     The running state is one row of counters (``count(1)`` and ``count(c)``
     per column); each batch unpivots it into one row per column.
     """
-    keep = [c for c in stream.columns if c not in set(exclude)]
-    aggs = [F.count(F.lit(1)).alias("__total")] + [
-        F.count(F.col(f"`{c}`")).alias(f"__filled_{i}") for i, c in enumerate(keep)
-    ]
-    running = stream.agg(*aggs)
+    excluded = set(exclude)
+    fields = [(pos, c) for pos, c in enumerate(stream.columns) if c not in excluded]
+    running = stream.selectExpr(*count_expressions([c for _, c in fields]))
 
     def unpivot(batch: DataFrame) -> DataFrame:
-        entries = F.array(
-            *[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"__filled_{i}").alias("unempty_num"))
-                for i, c in enumerate(keep)
-            ]
-        )
-        rows = batch.select(F.col("__total").alias("total_num"), F.inline(entries))
+        rows = batch.selectExpr("__total AS total_num", unpivot_expression(fields)).where("column_name IS NOT NULL")
         return rows.select(
             "column_name",
             "total_num",
