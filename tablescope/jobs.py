@@ -24,7 +24,7 @@ from tablescope.functions.registry import register_builtin_functions, register_t
 from tablescope.functions.udaf import Average, register_aggregator
 from tablescope.plans import members, metastore, people, reports, scores, words
 from tablescope.plans.gate import wait_until_ready
-from tablescope.session import fresh_dir, work_dir
+from tablescope.session import fresh_dir, job_dir, work_dir
 from tablescope.sources.catalog import save_table
 from tablescope.sources.tables import CatalogTables, FolderTables
 from tablescope.streaming import jobs as streams
@@ -258,14 +258,14 @@ def readiness_gate(
 
 def word_count_columnar(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     source = f"{data_dir.rstrip('/')}/word_lines.parquet"
-    return words.word_count_columnar(spark, source, fresh_dir(spark, "word_count_columnar"), fmt)
+    return words.word_count_columnar(spark, source, job_dir(spark, "word_count_columnar", data_dir), fmt)
 
 
 def word_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts in total order, written in that order; returns the ordered rows."""
     ordered = words.word_count_sorted(_table(spark, data_dir, "word_lines"))
-    target = fresh_dir(spark, "word_count_sorted")
-    ordered.write.parquet(target)
+    target = job_dir(spark, "word_count_sorted", data_dir)
+    ordered.write.mode("overwrite").parquet(target)
     return ordered
 
 
@@ -284,8 +284,8 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_people_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate person lines; invalid lines go to a quarantine folder."""
     checked = people.validate_people_lines(_table(spark, data_dir, "person_lines"))
-    quarantine = fresh_dir(spark, "validate_people_lines", "quarantine")
-    checked.where(F.col("error").isNotNull()).write.parquet(quarantine)
+    quarantine = job_dir(spark, "validate_people_lines", data_dir)
+    checked.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(quarantine)
     return checked
 
 
@@ -298,8 +298,8 @@ def ingest_people_text(spark: SparkSession, data_dir: str, fmt: str = "parquet")
 
 def people_name_frequency(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Load person files into a columnar folder, then count names from its first column."""
-    target = fresh_dir(spark, "people_name_frequency")
-    people.ingest_people(_table(spark, data_dir, "person_lines"), target, fmt)
+    target = job_dir(spark, "people_name_frequency", data_dir)
+    people.ingest_people(_table(spark, data_dir, "person_lines"), target, fmt, mode="overwrite")
     counts = words.value_count_path(spark, target, fmt)
     return counts if counts is not None else spark.createDataFrame([], "value string, count bigint")
 
@@ -307,9 +307,9 @@ def people_name_frequency(spark: SparkSession, data_dir: str, fmt: str = "parque
 def read_people_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse JSON person lines; quarantine the rest; write parsed rows as Parquet."""
     rows, quarantine = people.read_people_json(_table(spark, data_dir, "person_json"))
-    target = fresh_dir(spark, "read_people_json")
-    quarantine.write.parquet(f"{target}/quarantine")
-    rows.write.parquet(f"{target}/rows")
+    target = job_dir(spark, "read_people_json", data_dir)
+    quarantine.write.mode("overwrite").parquet(f"{target}/quarantine")
+    rows.write.mode("overwrite").parquet(f"{target}/rows")
     return spark.read.parquet(f"{target}/rows")
 
 
@@ -325,37 +325,38 @@ def profile_json_people(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streaming -----------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = fresh_dir(spark, name)
+def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    # Stable per source: a rerun resumes from the checkpoint instead of recounting.
+    base = job_dir(spark, name, data_dir)
     return f"{base}/result", f"{base}/checkpoint"
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, checkpoint = _stream_dirs(spark, "streaming_word_count")
+    result, checkpoint = _stream_dirs(spark, "streaming_word_count", data_dir)
     stream = file_stream(spark, data_dir, glob="word_lines.parquet")
     return streams.stream_word_count(stream, result, checkpoint)
 
 
 def streaming_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, checkpoint = _stream_dirs(spark, "streaming_name_counts")
+    result, checkpoint = _stream_dirs(spark, "streaming_name_counts", data_dir)
     stream = file_stream(spark, data_dir, glob="score_rows.parquet", max_files_per_trigger=1)
     return streams.stream_key_counts(stream, result, checkpoint, "name")
 
 
 def streaming_score_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, checkpoint = _stream_dirs(spark, "streaming_score_average")
+    result, checkpoint = _stream_dirs(spark, "streaming_score_average", data_dir)
     stream = file_stream(spark, data_dir, glob="score_rows.parquet", max_files_per_trigger=1)
     return streams.stream_key_average(stream, result, checkpoint, "name", "score")
 
 
 def streaming_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    result, checkpoint = _stream_dirs(spark, "streaming_fill_rate")
+    result, checkpoint = _stream_dirs(spark, "streaming_fill_rate", data_dir)
     stream = file_stream(spark, data_dir, glob="member_profile.parquet")
     return streams.stream_fill_rate(stream, result, checkpoint)
 
 
 def streaming_ingest_people(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = fresh_dir(spark, "streaming_ingest_people")
+    base = job_dir(spark, "streaming_ingest_people", data_dir)
     stream = file_stream(spark, data_dir, glob="person_lines.parquet")
     return streams.stream_ingest_people(stream, f"{base}/rows", f"{base}/checkpoint", rejected=f"{base}/rejected")
 

@@ -83,15 +83,17 @@ def ingest_people(
     quarantine: str | None = None,
     column: str = "value",
     file_column: str = "file_name",
+    mode: str = "append",
 ) -> DataFrame:
     """Append the rows of fully valid files to ``target`` in one write job.
 
     One job commits all accepted loads together, so a load is never half
     written. Rejected files (``file_name, bad_lines, first_bad_line``) are
-    written to ``quarantine`` when given and returned.
+    written to ``quarantine`` when given and returned. ``mode='overwrite'``
+    replaces the target instead of adding to it.
     """
     rows, rejected = accepted_people(lines, column, file_column)
-    write_format(rows, target, fmt, mode="append")
+    write_format(rows, target, fmt, mode=mode)
     if quarantine:
         write_format(rejected, quarantine, "parquet", mode="overwrite")
     return rejected

@@ -7,6 +7,7 @@ job never falls back to a machine-local temporary directory.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,3 +47,17 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under :func:`work_dir` (one per run)."""
     return work_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A stable folder for ``job`` run over ``source``.
+
+    Rerunning the job on the same source reuses it: overwriting outputs are
+    replaced and streaming checkpoints resume instead of starting over. The
+    package version is part of the key, so a release that changes a job's
+    state layout starts from a new checkpoint.
+    """
+    from tablescope import __version__
+
+    key = hashlib.sha1(f"{__version__}|{source.rstrip('/')}".encode("utf-8")).hexdigest()[:16]
+    return work_dir(spark, job, key)
