@@ -39,6 +39,13 @@ class Aggregator:
 
     state_schema: str = ""
     result_type: str = ""
+    # Optional vectorised form: one pyarrow hash aggregation per state field
+    # over the input values (``update_functions``) and over partial states
+    # (``merge_functions``), e.g. ``("sum", "count")`` and ``("sum", "sum")``.
+    # When both are set, partial states are computed by ``Table.group_by``
+    # instead of a Python call per key and batch.
+    update_functions: tuple[str, ...] | None = None
+    merge_functions: tuple[str, ...] | None = None
 
     def initialize(self) -> tuple:
         raise NotImplementedError
@@ -62,6 +69,8 @@ class Average(Aggregator):
 
     state_schema = "total double, count long"
     result_type = "double"
+    update_functions = ("sum", "count")
+    merge_functions = ("sum", "sum")
 
     def initialize(self) -> tuple:
         return (0.0, 0)
@@ -73,7 +82,7 @@ class Average(Aggregator):
         return (state[0] + pc.sum(values).as_py(), state[1] + n)
 
     def merge(self, left: tuple, right: tuple) -> tuple:
-        return (left[0] + right[0], left[1] + right[1])
+        return ((left[0] or 0.0) + (right[0] or 0.0), (left[1] or 0) + (right[1] or 0))
 
     def evaluate(self, state: tuple) -> Any:
         return state[0] / state[1] if state[1] else None
@@ -84,6 +93,8 @@ class RowCount(Aggregator):
 
     state_schema = "count long"
     result_type = "bigint"
+    update_functions = ("count_all",)
+    merge_functions = ("sum",)
 
     def initialize(self) -> tuple:
         return (0,)
@@ -149,7 +160,36 @@ def aggregate(
                 schema=arrow_partial,
             )
 
-    partial_states = source.mapInArrow(partial, partial_schema)
+    def vector_partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: list[pa.Table] = []
+        pending_rows = 0
+
+        def combine(tables: list[pa.Table]) -> pa.Table:
+            merged = pa.concat_tables(tables)
+            out = merged.group_by(keys, use_threads=False).aggregate(
+                [_hash_aggregation(name, fn) for name, fn in zip(state_names, agg.merge_functions)]
+            )
+            return _named(out, keys, state_names, agg.merge_functions)
+
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            table = pa.Table.from_batches([batch])
+            specs = [_hash_aggregation("__value", fn) for fn in agg.update_functions]
+            part = table.group_by(keys, use_threads=False).aggregate(specs)
+            part = _named(part, keys, state_names, agg.update_functions, source_name="__value")
+            pending.append(part)
+            pending_rows += part.num_rows
+            if pending_rows > 200_000:
+                pending = [combine(pending)]
+                pending_rows = pending[0].num_rows
+        if pending:
+            result = combine(pending) if len(pending) > 1 else pending[0]
+            result = result.select([*keys, *state_names]).cast(arrow_partial)
+            yield from result.to_batches()
+
+    vectorised = bool(keys) and agg.update_functions is not None and agg.merge_functions is not None
+    partial_states = source.mapInArrow(vector_partial if vectorised else partial, partial_schema)
 
     result_field = T.StructField(result_name, T.DataType.fromDDL(agg.result_type))
     out_schema = T.StructType(key_fields + [result_field])
@@ -174,6 +214,24 @@ def aggregate(
     return partial_states.groupBy(*keys).applyInArrow(final, out_schema)
 
 
+def _hash_aggregation(column: str, fn: str) -> tuple:
+    """A ``Table.group_by().aggregate`` spec; ``count_all`` counts NULLs too."""
+    if fn == "count_all":
+        return (column, "count", pc.CountOptions(mode="all"))
+    return (column, fn)
+
+
+def _named(table: pa.Table, keys, state_names, functions, source_name: str | None = None) -> pa.Table:
+    """Rename pyarrow's ``<column>_<function>`` outputs to the state field names."""
+    columns = {}
+    for state, fn in zip(state_names, functions):
+        produced = f"{source_name or state}_{'count' if fn == 'count_all' else fn}"
+        columns[state] = table.column(produced)
+    for key in keys:
+        columns[key] = table.column(key)
+    return pa.table({name: columns[name] for name in [*keys, *state_names]})
+
+
 def _arrow_type(dt: T.DataType) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 

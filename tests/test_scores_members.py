@@ -174,3 +174,27 @@ def test_kv_key_counts(spark):
     df = spark.createDataFrame([(1, "a:1;a:2;"), (2, ":"), (3, ""), (4, None), (5, "b:1:2;:v")], "member_id bigint, ext_attrs string")
     got = {r.attr_key: r.cnt for r in members.kv_key_counts(df).collect()}
     assert got == {"a": 2, None: 1, "": 2, "b": 1}
+
+
+def test_vectorised_and_looped_partials_agree(spark):
+    from tablescope.functions.udaf import RowCount
+
+    class LoopedAverage(Average):
+        update_functions = None
+        merge_functions = None
+
+    df = spark.range(30000).selectExpr(
+        "CASE WHEN id % 7 = 0 THEN NULL ELSE CAST(id % 997 AS STRING) END AS k",
+        "CASE WHEN id % 11 = 0 THEN NULL WHEN id = 5 THEN double('NaN') ELSE CAST(id AS DOUBLE) END AS v",
+    ).repartition(6)
+    fast = {r.k: r.a for r in aggregate(df, ["k"], "v", Average(), "a").collect()}
+    slow = {r.k: r.a for r in aggregate(df, ["k"], "v", LoopedAverage(), "a").collect()}
+    assert fast.keys() == slow.keys()
+    for k in fast:
+        if slow[k] != slow[k]:
+            assert fast[k] != fast[k]
+        else:
+            assert fast[k] == pytest.approx(slow[k])
+    counts = {r.k: r.n for r in aggregate(df, ["k"], "v", RowCount(), "n").collect()}
+    want = {r.k: r.n for r in df.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == want
