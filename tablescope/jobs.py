@@ -53,7 +53,7 @@ def data_dictionary(spark: SparkSession, data_dir: str, database: str | None = D
     """Data dictionary of ``database`` (all databases when None), saved as a table."""
     name = "data_dictionary" if database is not None else "data_dictionary_all"
     rows = metastore.data_dictionary(_meta(spark, data_dir), database)
-    save_table(rows, name, location=_table_location(spark, name))
+    save_table(rows, name, mode="overwrite", location=_table_location(spark, name))
     # Files of a table are not read back in write order; restate the order.
     return spark.table(name).orderBy("database_name", "table_name", "integer_idx")
 

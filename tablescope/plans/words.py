@@ -46,7 +46,7 @@ def word_count_text(spark: SparkSession, source: str, target: str, pattern: str
     """
     ensure_disjoint(source, target)
     counts = word_count(spark.read.text(source), "value", pattern)
-    write_text(counts, target, "(%s,%s)")
+    write_text(counts, target, "(%s,%s)", mode="overwrite")
     return read_count_lines(spark, target)
 
 

@@ -1,8 +1,9 @@
 """File writers.
 
-Every writer takes an explicit save mode. ``overwrite`` replaces the target
-folder; Spark only removes it when the write job starts, after the plan is
-built, so a job must never read from the folder it replaces:
+Every writer takes a save mode and defaults to Spark's ``errorifexists``, so
+nothing is replaced unless the caller asks for it. ``overwrite`` replaces the
+target folder; Spark only removes it when the write job starts, after the plan
+is built, so a job must never read from the folder it replaces:
 :func:`ensure_disjoint` rejects such a pair of paths up front.
 """
 
@@ -37,18 +38,18 @@ def ensure_disjoint(source: str, target: str) -> None:
         raise ValueError(f"target {target!r} overlaps source {source!r}; refusing to overwrite the input")
 
 
-def write_format(df: DataFrame, path: str, fmt: str, mode: str = "overwrite", partition_by=None) -> None:
+def write_format(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists", partition_by=None) -> None:
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     write_format(df, path, "parquet", mode)
 
 
-def write_orc(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     write_format(df, path, "orc", mode)
 
 
@@ -57,7 +58,7 @@ def format_lines(template: str, *cols: Column | str) -> Column:
     return F.format_string(template, *cols)
 
 
-def write_text(df: DataFrame, path: str, template: str | None = "(%s,%s)", mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, path: str, template: str | None = "(%s,%s)", mode: str = "errorifexists") -> None:
     """Write rows as text lines.
 
     With a ``template`` every column is substituted in order; without one

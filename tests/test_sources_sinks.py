@@ -37,8 +37,10 @@ def test_read_if_exists(spark, scratch):
 def test_text_sink_template(spark, scratch):
     df = spark.createDataFrame([("a", 2)], "word string, count bigint")
     sinks.write_text(df, f"{scratch}/t")
+    with pytest.raises(Exception):
+        sinks.write_text(df, f"{scratch}/t")
     assert [r.value for r in spark.read.text(f"{scratch}/t").collect()] == ["(a,2)"]
-    sinks.write_text(df, f"{scratch}/t", "%s %s")
+    sinks.write_text(df, f"{scratch}/t", "%s %s", mode="overwrite")
     assert [r.value for r in spark.read.text(f"{scratch}/t").collect()] == ["a 2"]
 
 
@@ -85,8 +87,10 @@ def test_catalog_operations(spark, scratch):
         assert df.count() == 2
     assert not spark.catalog.isCached("cat.member")
 
-    catalog.save_table(part, "cat.copy", fmt="orc")
-    catalog.save_table(part, "cat.copy", fmt="orc")
+    catalog.save_table(part, "cat.copy", fmt="orc", mode="overwrite")
+    catalog.save_table(part, "cat.copy", fmt="orc", mode="overwrite")
+    with pytest.raises(Exception):
+        catalog.save_table(part, "cat.copy", fmt="orc")
     assert spark.table("cat.copy").count() == 2
 
     got = catalog.run_sql(
