@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tablescope.functions.text import explode_pairs_sql, split_tokens_sql
 from tablescope.functions.udaf import Average, RowCount, register_aggregator
 from tablescope.operators.relational import sql_string
 
@@ -38,12 +39,34 @@ def register_suffix(spark: SparkSession, suffix: str = DEFAULT_SUFFIX, name: str
     )
 
 
+def register_split_rows(spark: SparkSession, name: str = "split_rows") -> None:
+    """``name(s, pattern)``: table function, one ``(pos, word)`` row per piece of
+    ``s`` split on the regular expression ``pattern`` (trailing empty pieces
+    dropped; NULL gives no rows)."""
+    body = split_tokens_sql("s", "pattern")
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING, pattern STRING) "
+        f"RETURNS TABLE (pos INT, word STRING) RETURN SELECT posexplode({body})"
+    )
+
+
+def register_kv_pairs(spark: SparkSession, name: str = "kv_pairs") -> None:
+    """``name(s)``: table function, one ``(col1, col2)`` row per ``k:v`` pair of ``s``."""
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) "
+        f"RETURNS TABLE (col1 STRING, col2 STRING) RETURN SELECT inline({explode_pairs_sql('s')})"
+    )
+
+
 def register_builtin_functions(spark: SparkSession, suffix: str = DEFAULT_SUFFIX) -> None:
-    """Register ``toup``, ``sparkudf``, ``StringCount`` and ``sparkudaf``."""
+    """Register ``toup``, ``sparkudf``, ``StringCount``, ``sparkudaf``,
+    ``split_rows`` and ``kv_pairs``."""
     register_upper(spark)
     register_suffix(spark, suffix)
     register_aggregator(spark, "StringCount", RowCount())
     register_aggregator(spark, "sparkudaf", Average())
+    register_split_rows(spark)
+    register_kv_pairs(spark)
 
 
 def register_scalar(spark: SparkSession, name: str, fn, return_type: str = "string", vectorized: bool = True):

@@ -93,3 +93,23 @@ def parse_name_age(col: Column | str, sep: str = " ") -> Column:
         F.when(valid, age).alias("age"),
         error.alias("error"),
     )
+
+
+def split_tokens_sql(text: str, pattern: str) -> str:
+    """SQL text of :func:`split_tokens` for SQL expressions ``text`` and regex ``pattern``."""
+    tokens = f"split({text}, {pattern}, -1)"
+    from_end = f"array_position(transform(reverse({tokens}), t -> t != ''), true)"
+    keep = f"CAST(CASE WHEN {from_end} = 0 THEN 0 ELSE size({tokens}) - {from_end} + 1 END AS INT)"
+    return f"CASE WHEN size({tokens}) = 1 THEN {tokens} ELSE slice({tokens}, 1, {keep}) END"
+
+
+def explode_pairs_sql(text: str, pair_sep: str = ";", kv_sep: str = ":") -> str:
+    """SQL text of :func:`explode_pairs` (an ``array<struct<col1, col2>>``)."""
+    pieces = split_tokens_sql(text, _sql_regex(pair_sep))
+    parts = split_tokens_sql("piece", _sql_regex(kv_sep))
+    return f"transform({pieces}, piece -> named_struct('col1', get({parts}, 0), 'col2', get({parts}, 1)))"
+
+
+def _sql_regex(separator: str) -> str:
+    pattern = literal_pattern(separator).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{pattern}'"

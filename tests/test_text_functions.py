@@ -123,3 +123,18 @@ def test_split_tokens_property(spark):
     df = spark.createDataFrame([(s,) for s in samples], "value string")
     for r in df.select("value", split_tokens("value").alias("t")).collect():
         assert r.t == java_split(r.value, ","), repr(r.value)
+
+
+def test_sql_table_functions_match_columns(spark):
+    from tablescope.functions.registry import register_kv_pairs, register_split_rows
+
+    register_split_rows(spark)
+    register_kv_pairs(spark)
+    for text in ["a,,b,,", ",a", ",,", "", "a"]:
+        got = [r.word for r in spark.sql("SELECT * FROM split_rows(:t, ',') ORDER BY pos", args={"t": text}).collect()]
+        assert got == java_split(text, ","), text
+    got = [(r.col1, r.col2) for r in spark.sql("SELECT * FROM kv_pairs('a:1;a:2;;k:;:v;:;k:v:z')").collect()]
+    assert got == [("a", "1"), ("a", "2"), ("", None), ("k", None), ("", "v"), (None, None), ("k", "v")]
+    spark.createDataFrame([(1, "x:1;y"), (2, None)], "id int, s string").createOrReplaceTempView("kv_input")
+    rows = spark.sql("SELECT i.id, p.col1, p.col2 FROM kv_input i, LATERAL kv_pairs(i.s) p").collect()
+    assert sorted(tuple(r) for r in rows) == [(1, "x", "1"), (1, "y", None)]
