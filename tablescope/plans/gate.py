@@ -26,6 +26,16 @@ def readiness(df: DataFrame, min_rows: int) -> DataFrame:
     )
 
 
+def jdbc_count(spark, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """A one-row DataFrame holding ``COUNT(*)`` of ``table``, computed by the database.
+
+    Use with ``wait_until_ready(..., counted=True)`` so each round moves one
+    number instead of the table.
+    """
+    query = f"(SELECT COUNT(*) AS row_count FROM {table}) c"
+    return spark.read.jdbc(url, query, properties=dict(properties or {}))
+
+
 def wait_until_ready(
     load: Callable[[], DataFrame],
     min_rows: int = 3,
@@ -33,16 +43,19 @@ def wait_until_ready(
     timeout: float = 60.0,
     sleep: Callable[[float], None] = time.sleep,
     clock: Callable[[], float] = time.monotonic,
+    counted: bool = False,
 ) -> DataFrame:
     """Count ``load()`` every ``interval`` seconds until it has ``min_rows`` rows.
 
-    Returns the one-row ``(row_count, ready)`` result; raises
-    :class:`NotReadyError` when ``timeout`` seconds pass first.
+    With ``counted`` the loader already returns a one-row count (for example
+    :func:`jdbc_count`) and its first value is used. Returns the one-row
+    ``(row_count, ready)`` result; raises :class:`NotReadyError` when
+    ``timeout`` seconds pass first.
     """
     deadline = clock() + timeout
     while True:
         df = load()
-        count = df.count()
+        count = int(df.first()[0]) if counted else df.count()
         if count >= min_rows:
             spark = df.sparkSession
             return spark.createDataFrame([(int(count), True)], "row_count bigint, ready boolean")

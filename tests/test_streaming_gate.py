@@ -90,3 +90,13 @@ def test_gate_sees_new_rows(spark, scratch):
 
     out = wait_until_ready(lambda: spark.read.parquet(path), min_rows=3, interval=3, timeout=100, sleep=sleep).first()
     assert out.row_count == 6
+
+
+def test_gate_with_a_count_pushed_to_the_database(spark):
+    from tablescope.plans.gate import jdbc_count
+
+    url = "jdbc:derby:memory:gate;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    spark.range(4).write.jdbc(url, "landing", mode="overwrite", properties=props)
+    out = wait_until_ready(lambda: jdbc_count(spark, url, "landing", props), min_rows=3, timeout=10, counted=True).first()
+    assert (out.row_count, out.ready) == (4, True)
