@@ -25,26 +25,34 @@ class MissingTableError(RuntimeError):
 class FolderTables:
     """Tables stored as files under one folder.
 
-    ``layout`` is a format string for the path of a table relative to
-    ``folder``; the default matches ``<folder>/<name>.parquet``.
+    ``layouts`` are format strings for the path of a table relative to
+    ``folder``, tried in order; the default finds ``<folder>/<name>.parquet``
+    and then a Hive-style ``<folder>/<name>/`` directory.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", layout: str = "{name}.parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        fmt: str = "parquet",
+        layouts: tuple[str, ...] = ("{name}.parquet", "{name}"),
+    ):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.fmt = fmt
-        self.layout = layout
+        self.layouts = layouts
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{self.layout.format(name=name)}"
+    def paths(self, name: str) -> list[str]:
+        return [f"{self.folder}/{layout.format(name=name)}" for layout in self.layouts]
 
     def load(self, name: str) -> DataFrame:
-        try:
-            return self.spark.read.format(self.fmt).load(self.path(name))
-        except AnalysisException as err:
-            if is_missing_path_error(err):
-                raise MissingTableError(f"table {name!r} has no data at {self.path(name)}") from err
-            raise
+        for path in self.paths(name):
+            try:
+                return self.spark.read.format(self.fmt).load(path)
+            except AnalysisException as err:
+                if not is_missing_path_error(err):
+                    raise
+        raise MissingTableError(f"table {name!r} has no data at any of {self.paths(name)}")
 
 
 class CatalogTables:

@@ -54,6 +54,8 @@ def test_first_column_casts_and_prunes(spark, scratch):
 def test_table_sources(spark, scratch):
     spark.range(2).write.parquet(f"{scratch}/t1.parquet")
     assert FolderTables(spark, scratch).load("t1").count() == 2
+    spark.range(3).write.parquet(f"{scratch}/hive_style")
+    assert FolderTables(spark, scratch).load("hive_style").count() == 3
     with pytest.raises(MissingTableError):
         FolderTables(spark, scratch).load("nope")
     spark.sql("CREATE DATABASE IF NOT EXISTS srcdb")
