@@ -134,6 +134,12 @@ def table_row_counts(spark: SparkSession, data_dir: str, database: str = DEFAULT
     return reports.table_row_counts(metastore.Metastore.from_source(source), source, database)
 
 
+def row_count_drift(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Recorded ``numRows`` statistics of kept tables against their actual row counts."""
+    source = FolderTables(spark, data_dir)
+    return reports.row_count_drift(metastore.Metastore.from_source(source), source, database)
+
+
 def sparse_columns(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     source = FolderTables(spark, data_dir)
     return reports.sparse_columns(metastore.Metastore.from_source(source), source, database)

@@ -204,6 +204,33 @@ def table_row_counts(meta: Metastore, source, database: str) -> DataFrame:
     return union_all(frames)
 
 
+def row_count_drift(meta: Metastore, source, database: str) -> DataFrame:
+    """Recorded ``numRows`` statistics against actual row counts of kept tables.
+
+    Columns: ``table_name, recorded_rows, actual_rows, status``. ``recorded_rows``
+    is the table's ``numRows`` parameter as a number (NULL when absent, not a
+    number, or negative, which the metastore uses for "unknown"). ``status`` is
+    ``unknown``, ``match`` or ``stale``. Each table is counted once.
+    """
+    recorded = (
+        meta.table_params.where(F.col("param_key") == F.lit("numRows"))
+        .groupBy("tbl_id")
+        .agg(F.max(F.col("param_value").try_cast("bigint")).alias("recorded_rows"))
+        .select("tbl_id", F.when(F.col("recorded_rows") >= 0, F.col("recorded_rows")).alias("recorded_rows"))
+    )
+    tables = tables_of(meta, database).join(recorded, "tbl_id", "left").select(
+        F.col("tbl_name").alias("table_name"), "recorded_rows"
+    )
+    counts = table_row_counts(meta, source, database).withColumnRenamed("total_num", "actual_rows")
+    joined = tables.join(counts, "table_name")
+    status = (
+        F.when(F.col("recorded_rows").isNull(), F.lit("unknown"))
+        .when(F.col("recorded_rows") == F.col("actual_rows"), F.lit("match"))
+        .otherwise(F.lit("stale"))
+    )
+    return joined.select("table_name", "recorded_rows", "actual_rows", status.alias("status"))
+
+
 def sparse_columns(meta: Metastore, source, database: str, threshold: float = 0.5) -> DataFrame:
     """Report columns with rows but fewer than ``threshold`` of them filled."""
     rows = registered_counts(meta, source, database)
@@ -275,6 +302,25 @@ def empty_report(spark: SparkSession, style: str = "raw") -> DataFrame:
 # Reference SQL (DuckDB dialect; input tables registered as views by name).
 # Each statement restates what one job returns; the tests compare the job with it.
 
+ROW_COUNT_DRIFT_SQL = r"""
+WITH kept AS (
+  SELECT t.tbl_id, t.tbl_name FROM tbls t JOIN dbs d ON t.db_id = d.db_id
+  WHERE d.name = 'ods_member' AND t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp_%'
+), recorded AS (
+  SELECT tbl_id, max(TRY_CAST(param_value AS BIGINT)) AS n FROM table_params WHERE param_key = 'numRows' GROUP BY tbl_id
+), actual AS (
+  SELECT 'member_profile' AS table_name, count(*) AS n FROM member_profile
+  UNION ALL SELECT 'score_rows', count(*) FROM score_rows
+  UNION ALL SELECT 'word_lines', count(*) FROM word_lines
+  UNION ALL SELECT 'person_lines', count(*) FROM person_lines
+  UNION ALL SELECT 'person_json', count(*) FROM person_json
+  UNION ALL SELECT 'member_tags_wide', count(*) FROM member_tags_wide
+)
+SELECT k.tbl_name AS table_name, CASE WHEN r.n >= 0 THEN r.n END AS recorded_rows, a.n::BIGINT AS actual_rows,
+  CASE WHEN r.n IS NULL OR r.n < 0 THEN 'unknown' WHEN r.n = a.n THEN 'match' ELSE 'stale' END AS status
+FROM kept k LEFT JOIN recorded r ON r.tbl_id = k.tbl_id JOIN actual a ON a.table_name = k.tbl_name
+"""
+
 FILL_RATE_REPORT_SQL = r"""
 WITH kept AS (
   SELECT t.tbl_id, t.sd_id, t.tbl_name, d.name AS database_name

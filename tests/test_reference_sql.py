@@ -16,6 +16,7 @@ CASES = [
     (jobs.null_report_alpha, reports.NULL_REPORT_ALPHA_SQL),
     (jobs.table_report, reports.TABLE_REPORT_SQL),
     (jobs.sparse_columns, reports.SPARSE_COLUMNS_SQL),
+    (jobs.row_count_drift, reports.ROW_COUNT_DRIFT_SQL),
     (jobs.table_row_counts, reports.TABLE_ROW_COUNTS_SQL),
     (jobs.column_profile, reports.COLUMN_PROFILE_SQL),
     (jobs.fill_rate_by_day, reports.FILL_RATE_BY_DAY_SQL),

@@ -212,3 +212,14 @@ def test_staged_batches_give_the_same_report(spark, scratch, monkeypatch):
     monkeypatch.setattr(reports, "TABLES_PER_PLAN", 1)
     staged = sorted(tuple(r) for r in reports.fill_rate_rows(meta, source, "shop").collect())
     assert staged == whole
+
+
+def test_row_count_drift(spark, scratch):
+    meta = small_metastore(spark)
+    meta.table_params = spark.createDataFrame(
+        [(10, "numRows", "3"), (12, "numRows", "5"), (14, "numRows", "-1")],
+        "tbl_id bigint, param_key string, param_value string",
+    )
+    write_tables(spark, scratch)
+    rows = {r.table_name: (r.recorded_rows, r.actual_rows, r.status) for r in reports.row_count_drift(meta, FolderTables(spark, scratch), "shop").collect()}
+    assert rows == {"t": (3, 3, "match"), "temp": (5, 2, "stale"), "tmp_x": (None, 0, "unknown")}
