@@ -134,6 +134,12 @@ def table_row_counts(spark: SparkSession, data_dir: str, database: str = DEFAULT
     return reports.table_row_counts(metastore.Metastore.from_source(source), source, database)
 
 
+def partition_fill_rate(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Fill rate per partition of every partitioned kept table of ``database``."""
+    source = FolderTables(spark, data_dir)
+    return reports.partition_fill_rate(metastore.Metastore.from_source(source), source, database)
+
+
 def row_count_drift(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Recorded ``numRows`` statistics of kept tables against their actual row counts."""
     source = FolderTables(spark, data_dir)

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from tablescope.functions.percent import raw_percent, rounded_percent
 from tablescope.operators.profile import column_counts, profile
-from tablescope.operators.relational import broadcast_bounded, cluster_sort, number_rows, union_all
+from tablescope.operators.relational import broadcast_bounded, cluster_sort, col, number_rows, union_all
 from tablescope.plans.metastore import Metastore, data_dictionary, tables_of
 from tablescope.session import fresh_dir
 from tablescope.sources.catalog import save_table
@@ -276,6 +276,59 @@ def schema_drift_check(meta: Metastore, source, database: str) -> DataFrame:
     )
 
 
+def partition_fill_rate(meta: Metastore, source, database: str) -> DataFrame:
+    """Fill rate of every column per partition of every partitioned kept table.
+
+    Partition keys come from the metastore (in key order) and are matched to
+    data columns ignoring case; keys absent from the data are skipped, and a
+    table with none present is left out. Columns: ``table_name, partition``
+    (``k=v/k=v``, NULL values written as ``__HIVE_DEFAULT_PARTITION__``),
+    ``column_name, total_num, unempty_num, saturation`` (raw style). Each table
+    is scanned once, counted per partition with map-side combining.
+    """
+    spark = meta.tbls.sparkSession
+    kept = tables_of(meta, database).select("tbl_id", F.col("tbl_name").alias("table_name"))
+    keys = (
+        kept.join(meta.partition_keys.select("tbl_id", "pkey_name", "integer_idx"), "tbl_id")
+        .select("table_name", "pkey_name", "integer_idx")
+        .distinct()
+        .collect()
+    )
+    by_table: dict[str, list[tuple[int, str]]] = {}
+    for row in keys:
+        by_table.setdefault(row.table_name, []).append((row.integer_idx, row.pkey_name))
+    frames = []
+    for table in sorted(by_table):
+        df = source.load(table)
+        lookup = {c.lower(): c for c in df.columns}
+        present = [lookup[k.lower()] for _, k in sorted(by_table[table]) if k.lower() in lookup]
+        if not present:
+            continue
+        spec = F.concat_ws(
+            "/",
+            *[
+                F.concat(F.lit(f"{k}="), F.coalesce(col(k).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__")))
+                for k in present
+            ],
+        )
+        counts = column_counts(df.withColumn("__partition", spec).drop(*present), group_by=["__partition"])
+        frames.append(
+            counts.select(
+                F.lit(table).alias("table_name"),
+                F.col("__partition").alias("partition"),
+                "column_name",
+                "total_num",
+                "unempty_num",
+            )
+        )
+    if not frames:
+        return spark.createDataFrame(
+            [], "table_name string, partition string, column_name string, total_num bigint, unempty_num bigint, saturation string"
+        )
+    rows = union_all(frames)
+    return rows.withColumn("saturation", raw_percent("unempty_num", "total_num"))
+
+
 def fill_rate_by_day(df: DataFrame, day_column: str = "pt") -> DataFrame:
     """Fill rate of every other column for each value of ``day_column``, in one scan."""
     counts = column_counts(df, group_by=[day_column])
@@ -302,6 +355,15 @@ def empty_report(spark: SparkSession, style: str = "raw") -> DataFrame:
 # Reference SQL (DuckDB dialect; input tables registered as views by name).
 # Each statement restates what one job returns; the tests compare the job with it.
 
+PARTITION_FILL_RATE_SQL = r"""
+WITH p AS (SELECT * FROM (UNPIVOT (SELECT pt, count(*) AS total_num, count(COLUMNS(* EXCLUDE (pt))) FROM member_profile GROUP BY pt)
+  ON COLUMNS(* EXCLUDE (pt, total_num)) INTO NAME column_name VALUE unempty_num))
+SELECT 'member_profile' AS table_name, 'pt=' || pt AS partition, column_name, total_num::BIGINT AS total_num,
+  unempty_num::BIGINT AS unempty_num,
+  CASE WHEN unempty_num = total_num THEN '100.00%' ELSE (unempty_num::DOUBLE / total_num * 100)::VARCHAR || '%' END AS saturation
+FROM p
+"""
+
 ROW_COUNT_DRIFT_SQL = r"""
 WITH kept AS (
   SELECT t.tbl_id, t.tbl_name FROM tbls t JOIN dbs d ON t.db_id = d.db_id

@@ -17,6 +17,7 @@ CASES = [
     (jobs.table_report, reports.TABLE_REPORT_SQL),
     (jobs.sparse_columns, reports.SPARSE_COLUMNS_SQL),
     (jobs.row_count_drift, reports.ROW_COUNT_DRIFT_SQL),
+    (jobs.partition_fill_rate, reports.PARTITION_FILL_RATE_SQL),
     (jobs.table_row_counts, reports.TABLE_ROW_COUNTS_SQL),
     (jobs.column_profile, reports.COLUMN_PROFILE_SQL),
     (jobs.fill_rate_by_day, reports.FILL_RATE_BY_DAY_SQL),

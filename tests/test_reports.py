@@ -223,3 +223,20 @@ def test_row_count_drift(spark, scratch):
     write_tables(spark, scratch)
     rows = {r.table_name: (r.recorded_rows, r.actual_rows, r.status) for r in reports.row_count_drift(meta, FolderTables(spark, scratch), "shop").collect()}
     assert rows == {"t": (3, 3, "match"), "temp": (5, 2, "stale"), "tmp_x": (None, 0, "unknown")}
+
+
+def test_partition_fill_rate(spark, scratch):
+    meta = small_metastore(spark)
+    write_tables(spark, scratch)
+    rows = {
+        (r.table_name, r.partition, r.column_name): (r.total_num, r.unempty_num)
+        for r in reports.partition_fill_rate(meta, FolderTables(spark, scratch), "shop").collect()
+    }
+    assert rows == {
+        ("t", "pt=p", "id"): (2, 2),
+        ("t", "pt=p", "name"): (2, 2),
+        ("t", "pt=p", "note"): (2, 0),
+        ("t", "pt=q", "id"): (1, 1),
+        ("t", "pt=q", "name"): (1, 0),
+        ("t", "pt=q", "note"): (1, 0),
+    }
