@@ -240,3 +240,15 @@ def test_partition_fill_rate(spark, scratch):
         ("t", "pt=q", "name"): (1, 0),
         ("t", "pt=q", "note"): (1, 0),
     }
+
+
+def test_database_without_tables_gives_empty_reports(spark, scratch):
+    meta = small_metastore(spark)
+    meta.dbs = meta.dbs.unionByName(
+        spark.createDataFrame([(3, "empty_db", "loc3", None, "USER")], meta.dbs.schema)
+    )
+    source = FolderTables(spark, scratch)
+    assert reports.fill_rate_rows(meta, source, "empty_db").count() == 0
+    assert reports.null_report_rows(meta, source, "empty_db").columns[-2:] == ["empty_num", "saturation"]
+    assert reports.table_row_counts(meta, source, "empty_db").count() == 0
+    assert reports.partition_fill_rate(meta, source, "empty_db").count() == 0
