@@ -274,11 +274,16 @@ def word_count_columnar(spark: SparkSession, data_dir: str, fmt: str = "parquet"
 
 
 def word_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts in total order, written in that order; returns the ordered rows."""
+    """Word counts in total order, written in that order.
+
+    The ordered counts are written once; the returned rows are read back from
+    that output and put in order again (the counts, not the source text, are
+    sorted a second time), since files are not read back in write order.
+    """
     ordered = words.word_count_sorted(_table(spark, data_dir, "word_lines"))
     target = job_dir(spark, "word_count_sorted", data_dir)
     ordered.write.mode("overwrite").parquet(target)
-    return ordered
+    return spark.read.parquet(target).orderBy(F.col("count").desc(), F.col("word").asc())
 
 
 def split_to_rows(spark: SparkSession, data_dir: str, pattern: str = r"\s*,\s*") -> DataFrame:
