@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tablescope.operators.profile import column_counts, profile
 from tablescope.plans import metastore, reports
@@ -252,3 +253,22 @@ def test_database_without_tables_gives_empty_reports(spark, scratch):
     assert reports.null_report_rows(meta, source, "empty_db").columns[-2:] == ["empty_num", "saturation"]
     assert reports.table_row_counts(meta, source, "empty_db").count() == 0
     assert reports.partition_fill_rate(meta, source, "empty_db").count() == 0
+
+
+def test_written_report_is_clustered_by_table(spark, scratch):
+    meta = small_metastore(spark)
+    write_tables(spark, scratch)
+    source = FolderTables(spark, scratch)
+    location = f"{scratch}/clustered"
+    reports.write_report(reports.fill_rate_rows(meta, source, "shop"), "clustered_test", location=location)
+    rows = spark.read.parquet(location).select("table_name", "field_sort", F.input_file_name().alias("f")).collect()
+    files_of = {}
+    for r in rows:
+        files_of.setdefault(r.table_name, set()).add(r.f)
+    assert all(len(fs) == 1 for fs in files_of.values())
+    import pyarrow.parquet as pq
+
+    for f in {r.f for r in rows}:
+        t = pq.read_table(f.replace("file://", "").replace("file:", ""), columns=["table_name", "field_sort"]).to_pylist()
+        keys = [(x["table_name"], x["field_sort"]) for x in t]
+        assert keys == sorted(keys)
