@@ -64,22 +64,27 @@ def data_dictionary_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every warehouse table's data columns in order, then its partition keys, with types."""
     return metastore.describe_all_tables(_meta(spark, data_dir))
 
 
 def table_catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per table: database, type, comment, column and partition-key counts, throwaway flag."""
     return metastore.table_catalog_summary(_meta(spark, data_dir))
 
 
 def database_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per database: kept and throwaway tables, kept tables' columns and how many lack a comment."""
     return metastore.database_summary(_meta(spark, data_dir))
 
 
 def column_comment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of kept tables in every database whose comment is missing or blank."""
     return metastore.column_comment_gaps(_meta(spark, data_dir))
 
 
 def metastore_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metastore references that lead nowhere, as (kind, id) findings."""
     return metastore.metastore_orphans(_meta(spark, data_dir))
 
 
@@ -130,6 +135,7 @@ def table_report(
 
 
 def table_row_counts(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Row count of every kept table of ``database``; a kept table without data fails."""
     source = FolderTables(spark, data_dir)
     return reports.table_row_counts(metastore.Metastore.from_source(source), source, database)
 
@@ -147,20 +153,24 @@ def row_count_drift(spark: SparkSession, data_dir: str, database: str = DEFAULT_
 
 
 def sparse_columns(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Report columns of ``database`` with rows but fewer than half of them filled."""
     source = FolderTables(spark, data_dir)
     return reports.sparse_columns(metastore.Metastore.from_source(source), source, database)
 
 
 def schema_drift_check(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Columns registered in the metastore but not in the data, or the reverse."""
     source = FolderTables(spark, data_dir)
     return reports.schema_drift_check(metastore.Metastore.from_source(source), source, database)
 
 
 def fill_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill rate of every ``member_profile`` column for each load day ``pt``."""
     return reports.fill_rate_by_day(_table(spark, data_dir, "member_profile"))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of ``member_profile``: counts and rounded fill rate per column except ``pt``."""
     return reports.column_profile(_table(spark, data_dir, "member_profile"))
 
 
@@ -168,30 +178,37 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_member_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest ``member_profile`` row of each member."""
     return members.latest_member_rows(_table(spark, data_dir, "member_profile"))
 
 
 def explode_attr_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ``k:v`` pair of ``member_profile.ext_attrs``."""
     return members.explode_attr_pairs(_table(spark, data_dir, "member_profile"))
 
 
 def kv_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each attribute key occurs in ``member_profile.ext_attrs``."""
     return members.kv_key_counts(_table(spark, data_dir, "member_profile"))
 
 
 def column_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value frequencies of the text columns of ``member_profile``."""
     return members.column_value_counts(_table(spark, data_dir, "member_profile"))
 
 
 def column_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct non-NULL values of every ``member_profile`` column."""
     return members.column_distinct_counts(_table(spark, data_dir, "member_profile"))
 
 
 def approx_column_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog++ distinct counts of every ``member_profile`` column."""
     return members.approx_column_distinct(_table(spark, data_dir, "member_profile"))
 
 
 def sql_named_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``toup`` and ``sparkudf`` called by name from SQL over ``member_profile``."""
     return members.sql_named_functions(spark, _table(spark, data_dir, "member_profile"))
 
 
@@ -226,20 +243,24 @@ def user_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def names_with_suffix(spark: SparkSession, data_dir: str, suffix: str = "_ok") -> DataFrame:
+    """``score_rows`` names with a suffix appended (also SQL ``sparkudf``)."""
     register_builtin_functions(spark, suffix)
     return scores.names_with_suffix(_table(spark, data_dir, "score_rows"), suffix)
 
 
 def name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per exact name of ``score_rows`` (also SQL ``StringCount``)."""
     register_builtin_functions(spark)
     return scores.name_counts(_table(spark, data_dir, "score_rows"))
 
 
 def name_counts_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per upper-cased name of ``score_rows``."""
     return scores.name_counts_ignore_case(_table(spark, data_dir, "score_rows"))
 
 
 def score_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score per exact name of ``score_rows`` (also SQL ``sparkudaf``)."""
     register_builtin_functions(spark)
     return scores.score_average(_table(spark, data_dir, "score_rows"))
 
@@ -251,10 +272,12 @@ def custom_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per name: rows, scored rows, mean, lowest and highest score, in one pass."""
     return scores.name_score_summary(_table(spark, data_dir, "score_rows"))
 
 
 def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``score_rows`` with exact repeated rows removed."""
     return scores.dedupe_rows(_table(spark, data_dir, "score_rows"))
 
 
@@ -269,6 +292,7 @@ def readiness_gate(
 
 
 def word_count_columnar(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Word count over column 0 of ``word_lines``, written back in ``fmt``."""
     source = f"{data_dir.rstrip('/')}/word_lines.parquet"
     return words.word_count_columnar(spark, source, job_dir(spark, "word_count_columnar", data_dir), fmt)
 
@@ -287,14 +311,17 @@ def word_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_to_rows(spark: SparkSession, data_dir: str, pattern: str = r"\s*,\s*") -> DataFrame:
+    """``word_lines`` values split on ``pattern`` into one row per piece."""
     return words.split_to_rows(_table(spark, data_dir, "word_lines"), pattern)
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct words in ``word_lines``."""
     return words.approx_distinct_words(_table(spark, data_dir, "word_lines"))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words making up at least 1% of all tokens of ``word_lines``."""
     return words.approx_frequent_words(_table(spark, data_dir, "word_lines"))
 
 
@@ -331,11 +358,13 @@ def read_people_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_names_upper(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upper-cased name of each JSON person line (also SQL ``toup``)."""
     register_upper(spark)
     return people.json_names_upper(_table(spark, data_dir, "person_json"))
 
 
 def profile_json_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill rate of name, age and ts over the parsed JSON person lines."""
     return people.profile_json_people(_table(spark, data_dir, "person_json"))
 
 
@@ -349,30 +378,35 @@ def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, st
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of ``word_lines`` read as a stream of files; resumes on rerun."""
     result, checkpoint = _stream_dirs(spark, "streaming_word_count", data_dir)
     stream = file_stream(spark, data_dir, glob="word_lines.parquet")
     return streams.stream_word_count(stream, result, checkpoint)
 
 
 def streaming_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running row count per name over ``score_rows`` read as a stream."""
     result, checkpoint = _stream_dirs(spark, "streaming_name_counts", data_dir)
     stream = file_stream(spark, data_dir, glob="score_rows.parquet", max_files_per_trigger=1)
     return streams.stream_key_counts(stream, result, checkpoint, "name")
 
 
 def streaming_score_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running mean score per name over ``score_rows`` read as a stream."""
     result, checkpoint = _stream_dirs(spark, "streaming_score_average", data_dir)
     stream = file_stream(spark, data_dir, glob="score_rows.parquet", max_files_per_trigger=1)
     return streams.stream_key_average(stream, result, checkpoint, "name", "score")
 
 
 def streaming_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running fill rate of every ``member_profile`` column read as a stream."""
     result, checkpoint = _stream_dirs(spark, "streaming_fill_rate", data_dir)
     stream = file_stream(spark, data_dir, glob="member_profile.parquet")
     return streams.stream_fill_rate(stream, result, checkpoint)
 
 
 def streaming_ingest_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``person_lines`` loaded as they arrive, whole files or nothing."""
     base = job_dir(spark, "streaming_ingest_people", data_dir)
     stream = file_stream(spark, data_dir, glob="person_lines.parquet")
     return streams.stream_ingest_people(stream, f"{base}/rows", f"{base}/checkpoint", rejected=f"{base}/rejected")
@@ -386,6 +420,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Command line: run one job and show its result."""
     parser = argparse.ArgumentParser(prog="tablescope.jobs", description="Run one tablescope job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
