@@ -215,13 +215,13 @@ WITH checked AS (
   SELECT file_name, line_no, f,
     CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS age
   FROM checked
-), judged AS (
+), classified AS (
   SELECT file_name, line_no,
     CASE WHEN len(f) < 2 THEN 'missing_age' WHEN age IS NULL THEN 'bad_age' END AS error,
     f[1] AS name, age
   FROM typed
 )
-SELECT file_name, line_no, CASE WHEN error IS NULL THEN name END AS name, CASE WHEN error IS NULL THEN age END AS age, error FROM judged
+SELECT file_name, line_no, CASE WHEN error IS NULL THEN name END AS name, CASE WHEN error IS NULL THEN age END AS age, error FROM classified
 """
 
 INGEST_PEOPLE_SQL = r"""
@@ -234,13 +234,13 @@ WITH checked AS (
   SELECT file_name, line_no, f,
     CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS age
   FROM checked
-), judged AS (
+), classified AS (
   SELECT file_name, line_no,
     CASE WHEN len(f) < 2 THEN 'missing_age' WHEN age IS NULL THEN 'bad_age' END AS error,
     f[1] AS name, age
   FROM typed
 )
-SELECT name, age FROM judged WHERE file_name NOT IN (SELECT file_name FROM judged WHERE error IS NOT NULL)
+SELECT name, age FROM classified WHERE file_name NOT IN (SELECT file_name FROM classified WHERE error IS NOT NULL)
 """
 
 PEOPLE_NAME_FREQUENCY_SQL = r"""
@@ -253,11 +253,11 @@ WITH checked AS (
   SELECT file_name, line_no, f,
     CASE WHEN len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS age
   FROM checked
-), judged AS (
+), classified AS (
   SELECT file_name, line_no,
     CASE WHEN len(f) < 2 THEN 'missing_age' WHEN age IS NULL THEN 'bad_age' END AS error,
     f[1] AS name, age
   FROM typed
 )
-SELECT name AS value, count(*)::BIGINT AS count FROM judged WHERE file_name NOT IN (SELECT file_name FROM judged WHERE error IS NOT NULL) GROUP BY name
+SELECT name AS value, count(*)::BIGINT AS count FROM classified WHERE file_name NOT IN (SELECT file_name FROM classified WHERE error IS NOT NULL) GROUP BY name
 """
