@@ -377,39 +377,41 @@ def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, st
     return f"{base}/result", f"{base}/checkpoint"
 
 
-def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_word_count(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Word counts of ``word_lines`` read as a stream of files; resumes on rerun."""
     result, checkpoint = _stream_dirs(spark, "streaming_word_count", data_dir)
     stream = file_stream(spark, data_dir, glob="word_lines.parquet")
-    return streams.stream_word_count(stream, result, checkpoint)
+    return streams.stream_word_count(stream, result, checkpoint, every=every)
 
 
-def streaming_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_name_counts(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Running row count per name over ``score_rows`` read as a stream."""
     result, checkpoint = _stream_dirs(spark, "streaming_name_counts", data_dir)
     stream = file_stream(spark, data_dir, glob="score_rows.parquet", max_files_per_trigger=1)
-    return streams.stream_key_counts(stream, result, checkpoint, "name")
+    return streams.stream_key_counts(stream, result, checkpoint, "name", every=every)
 
 
-def streaming_score_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_score_average(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Running mean score per name over ``score_rows`` read as a stream."""
     result, checkpoint = _stream_dirs(spark, "streaming_score_average", data_dir)
     stream = file_stream(spark, data_dir, glob="score_rows.parquet", max_files_per_trigger=1)
-    return streams.stream_key_average(stream, result, checkpoint, "name", "score")
+    return streams.stream_key_average(stream, result, checkpoint, "name", "score", every=every)
 
 
-def streaming_fill_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_fill_rate(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Running fill rate of every ``member_profile`` column read as a stream."""
     result, checkpoint = _stream_dirs(spark, "streaming_fill_rate", data_dir)
     stream = file_stream(spark, data_dir, glob="member_profile.parquet")
-    return streams.stream_fill_rate(stream, result, checkpoint)
+    return streams.stream_fill_rate(stream, result, checkpoint, every=every)
 
 
-def streaming_ingest_people(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_ingest_people(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """``person_lines`` loaded as they arrive, whole files or nothing."""
     base = job_dir(spark, "streaming_ingest_people", data_dir)
     stream = file_stream(spark, data_dir, glob="person_lines.parquet")
-    return streams.stream_ingest_people(stream, f"{base}/rows", f"{base}/checkpoint", rejected=f"{base}/rejected")
+    return streams.stream_ingest_people(
+        stream, f"{base}/rows", f"{base}/checkpoint", rejected=f"{base}/rejected", every=every
+    )
 
 
 JOBS = {
@@ -426,6 +428,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder holding the input tables as <name>.parquet")
     parser.add_argument("--database", help="database to report on (report jobs)")
     parser.add_argument("--table", help="table to report on (table_report)")
+    parser.add_argument("--every", help="streaming jobs: keep running, checking for new files at this interval")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tablescope-{args.job}").getOrCreate()
@@ -434,6 +437,8 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["database"] = args.database
     if args.table:
         kwargs["table"] = args.table
+    if args.every:
+        kwargs["every"] = args.every
     result = JOBS[args.job](spark, args.data_dir, **kwargs)
     result.show(args.show, truncate=False)
     return 0

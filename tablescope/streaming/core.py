@@ -69,9 +69,19 @@ def run(
     return writer.start()
 
 
-def run_to_end(stream: DataFrame, checkpoint: str, on_batch, output_mode: str = "complete") -> None:
-    """Process all available input, then stop; errors propagate."""
-    query = run(stream, checkpoint, on_batch, output_mode, available_now=True)
+def run_to_end(
+    stream: DataFrame, checkpoint: str, on_batch, output_mode: str = "complete", every: str | None = None
+) -> None:
+    """Run the stream and block until it ends; errors propagate.
+
+    Without ``every`` it processes all input present now and stops (a
+    scheduled job). With ``every`` (for example ``"30 seconds"``) it keeps
+    picking up new files at that interval until the query is stopped.
+    """
+    if every is None:
+        query = run(stream, checkpoint, on_batch, output_mode, available_now=True)
+    else:
+        query = run(stream, checkpoint, on_batch, output_mode, available_now=False, processing_time=every)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -7,7 +7,9 @@
 * :func:`stream_ingest_people` - load person files as they arrive, each file
   accepted or rejected whole.
 
-The aggregating jobs keep their totals in the state store and rewrite the
+Each job processes the files present and stops, or with ``every`` keeps running
+and picks up new files at that interval until stopped. The aggregating jobs keep
+their totals in the state store and rewrite the
 result table after each batch (complete output mode). Late rows simply add to
 their key's totals: nothing is windowed by event time, so nothing is dropped
 for arriving late.
@@ -25,30 +27,41 @@ from tablescope.plans.words import tokens
 from tablescope.streaming.core import replace_table, run_to_end
 
 
-def stream_word_count(stream: DataFrame, result: str, checkpoint: str, column: str = "value") -> DataFrame:
+def stream_word_count(
+    stream: DataFrame, result: str, checkpoint: str, column: str = "value", every: str | None = None
+) -> DataFrame:
     """Maintain ``(word, count)`` at ``result`` over a stream of text lines."""
     counts = tokens(stream, column).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    run_to_end(counts, checkpoint, replace_table(result))
+    run_to_end(counts, checkpoint, replace_table(result), every=every)
     return stream.sparkSession.read.parquet(result)
 
 
-def stream_key_counts(stream: DataFrame, result: str, checkpoint: str, key: str = "name") -> DataFrame:
+def stream_key_counts(
+    stream: DataFrame, result: str, checkpoint: str, key: str = "name", every: str | None = None
+) -> DataFrame:
     """Maintain ``(key, cnt)`` at ``result``: rows per exact key, NULL a group."""
     counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias("cnt"))
-    run_to_end(counts, checkpoint, replace_table(result))
+    run_to_end(counts, checkpoint, replace_table(result), every=every)
     return stream.sparkSession.read.parquet(result)
 
 
 def stream_key_average(
-    stream: DataFrame, result: str, checkpoint: str, key: str = "name", value: str = "score"
+    stream: DataFrame,
+    result: str,
+    checkpoint: str,
+    key: str = "name",
+    value: str = "score",
+    every: str | None = None,
 ) -> DataFrame:
     """Maintain ``(key, avg_<value>)`` at ``result``: mean of non-NULL values per key."""
     means = stream.groupBy(key).agg(F.avg(value).alias(f"avg_{value}"))
-    run_to_end(means, checkpoint, replace_table(result))
+    run_to_end(means, checkpoint, replace_table(result), every=every)
     return stream.sparkSession.read.parquet(result)
 
 
-def stream_fill_rate(stream: DataFrame, result: str, checkpoint: str, exclude=("pt",)) -> DataFrame:
+def stream_fill_rate(
+    stream: DataFrame, result: str, checkpoint: str, exclude=("pt",), every: str | None = None
+) -> DataFrame:
     """Maintain ``(column_name, total_num, unempty_num, saturation)`` at ``result``.
 
     The running state is one row of counters (``count(1)`` and ``count(c)``
@@ -67,7 +80,7 @@ def stream_fill_rate(stream: DataFrame, result: str, checkpoint: str, exclude=("
             raw_percent("unempty_num", "total_num").alias("saturation"),
         )
 
-    run_to_end(running, checkpoint, replace_table(result, prepare=unpivot))
+    run_to_end(running, checkpoint, replace_table(result, prepare=unpivot), every=every)
     return stream.sparkSession.read.parquet(result)
 
 
@@ -79,6 +92,7 @@ def stream_ingest_people(
     rejected: str | None = None,
     column: str = "value",
     file_column: str = "file_name",
+    every: str | None = None,
 ) -> DataFrame:
     """Load arriving ``name age`` lines into ``target``, a file at a time, all or nothing.
 
@@ -109,7 +123,7 @@ def stream_ingest_people(
                 .parquet(rejected)
             )
 
-    run_to_end(stream, checkpoint, load, output_mode="append")
+    run_to_end(stream, checkpoint, load, output_mode="append", every=every)
     spark: SparkSession = stream.sparkSession
     return spark.read.format(fmt).load(target).select("name", "age")
 

@@ -100,3 +100,34 @@ def test_gate_with_a_count_pushed_to_the_database(spark):
     spark.range(4).write.jdbc(url, "landing", mode="overwrite", properties=props)
     out = wait_until_ready(lambda: jdbc_count(spark, url, "landing", props), min_rows=3, timeout=10, counted=True).first()
     assert (out.row_count, out.ready) == (4, True)
+
+
+def test_continuous_stream_picks_up_new_files(spark, scratch):
+    import threading
+    import time
+
+    landing, result, checkpoint = f"{scratch}/live", f"{scratch}/live_out", f"{scratch}/live_cp"
+    schema = "value string, file_name string, line_no bigint"
+    _write(spark, [("a,b", "f1", 1)], schema, f"{landing}/1")
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
+    worker = threading.Thread(
+        target=streams.stream_word_count, args=(stream, result, checkpoint), kwargs={"every": "1 second"}, daemon=True
+    )
+    worker.start()
+
+    def counts():
+        try:
+            return {r.word: r["count"] for r in spark.read.parquet(result).collect()}
+        except Exception:
+            return {}
+
+    deadline = time.time() + 120
+    while counts() != {"a": 1, "b": 1} and time.time() < deadline:
+        time.sleep(1)
+    _write(spark, [("a", "f2", 1)], schema, f"{landing}/2")
+    while counts() != {"a": 2, "b": 1} and time.time() < deadline:
+        time.sleep(1)
+    for query in spark.streams.active:
+        query.stop()
+    worker.join(60)
+    assert counts() == {"a": 2, "b": 1}
