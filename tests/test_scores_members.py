@@ -198,3 +198,31 @@ def test_vectorised_and_looped_partials_agree(spark):
     counts = {r.k: r.n for r in aggregate(df, ["k"], "v", RowCount(), "n").collect()}
     want = {r.k: r.n for r in df.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert counts == want
+
+
+def test_user_aggregate_property_partitioning_and_order(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    values = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=False, width=32), st.integers(-5, 5).map(float))
+    rows_strategy = st.lists(st.tuples(st.sampled_from(["a", "b", None, "A"]), values), min_size=0, max_size=40)
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows_strategy, st.integers(1, 5))
+    def check(rows, parts):
+        df = spark.createDataFrame(rows, "k string, v double")
+        got = {r.k: r.a for r in aggregate(df.repartition(parts), ["k"], "v", Average(), "a").collect()}
+        groups = {}
+        for k, v in rows:
+            groups.setdefault(k, []).append(v)
+        assert set(got) == set(groups)
+        for k, vals in groups.items():
+            want = _avg_ref(vals)
+            if want is None:
+                assert got[k] is None
+            elif math.isnan(want):
+                assert math.isnan(got[k])
+            else:
+                assert got[k] == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+    check()
