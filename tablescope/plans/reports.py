@@ -355,6 +355,25 @@ def empty_report(spark: SparkSession, style: str = "raw") -> DataFrame:
 # Reference SQL (DuckDB dialect; input tables registered as views by name).
 # Each statement restates what one job returns; the tests compare the job with it.
 
+SCHEMA_DRIFT_CHECK_SQL = r"""
+WITH kept AS (
+  SELECT t.tbl_id, t.sd_id, t.tbl_name FROM tbls t JOIN dbs d ON t.db_id = d.db_id
+  WHERE d.name = 'ods_member' AND t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp_%'
+), registered AS (
+  SELECT k.tbl_name AS table_name, c.column_name FROM kept k JOIN sds s ON s.sd_id = k.sd_id JOIN columns_v2 c ON c.cd_id = s.cd_id
+  UNION ALL
+  SELECT k.tbl_name, p.pkey_name FROM kept k JOIN partition_keys p ON p.tbl_id = k.tbl_id
+), data AS (
+  SELECT table_name, column_name FROM information_schema.columns
+  WHERE table_schema = 'main' AND table_name IN (SELECT tbl_name FROM kept)
+)
+SELECT r.table_name, r.column_name, 'metastore_only' AS side FROM registered r
+WHERE NOT EXISTS (SELECT 1 FROM data d WHERE d.table_name = r.table_name AND upper(d.column_name) = upper(r.column_name))
+UNION ALL
+SELECT d.table_name, d.column_name, 'data_only' FROM data d
+WHERE NOT EXISTS (SELECT 1 FROM registered r WHERE r.table_name = d.table_name AND upper(r.column_name) = upper(d.column_name))
+"""
+
 PARTITION_FILL_RATE_SQL = r"""
 WITH p AS (SELECT * FROM (UNPIVOT (SELECT pt, count(*) AS total_num, count(COLUMNS(* EXCLUDE (pt))) FROM member_profile GROUP BY pt)
   ON COLUMNS(* EXCLUDE (pt, total_num)) INTO NAME column_name VALUE unempty_num))

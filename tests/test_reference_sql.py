@@ -18,6 +18,7 @@ CASES = [
     (jobs.sparse_columns, reports.SPARSE_COLUMNS_SQL),
     (jobs.row_count_drift, reports.ROW_COUNT_DRIFT_SQL),
     (jobs.partition_fill_rate, reports.PARTITION_FILL_RATE_SQL),
+    (jobs.schema_drift_check, reports.SCHEMA_DRIFT_CHECK_SQL),
     (jobs.table_row_counts, reports.TABLE_ROW_COUNTS_SQL),
     (jobs.column_profile, reports.COLUMN_PROFILE_SQL),
     (jobs.fill_rate_by_day, reports.FILL_RATE_BY_DAY_SQL),
