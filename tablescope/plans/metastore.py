@@ -17,6 +17,7 @@ measures (adaptive execution turns small sides into broadcasts at run time).
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -263,14 +264,14 @@ def snapshot_metastore(
     """Copy metastore tables over JDBC into ``<target>/<table>`` Parquet folders.
 
     Each table is read in ``num_partitions`` key ranges on its key column and
-    written in one job, replacing an earlier snapshot. The copy's row count is
-    checked against ``COUNT(*)`` in the database; a mismatch raises. Returns the
-    row count of each copy. ``quote`` quotes column names in the bounds query
-    (use a backtick for MySQL).
+    written in one job, replacing an earlier snapshot; the tables are copied
+    concurrently. The copy's row count is checked against ``COUNT(*)`` in the
+    database; a mismatch raises. Returns the row count of each copy.
+    ``quote`` quotes column names in the bounds query (a backtick for MySQL).
     """
     props = dict(properties or {})
-    counts = {}
-    for name in tables:
+
+    def copy(name: str) -> int:
         key = keys[name]
         df = read_jdbc(spark, url, name, props, partition_column=key, num_partitions=num_partitions, quote=quote)
         path = f"{target.rstrip('/')}/{name}"
@@ -279,8 +280,12 @@ def snapshot_metastore(
         source_rows = spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {name}) c", properties=props).collect()[0][0]
         if int(copied) != int(source_rows):
             raise RuntimeError(f"snapshot of {name}: copied {copied} rows, source has {source_rows}")
-        counts[name] = int(copied)
-    return counts
+        return int(copied)
+
+    # The tables are independent, so their copy jobs are submitted together.
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        results = dict(zip(tables, pool.map(copy, tables)))
+    return results
 
 
 # Reference SQL (DuckDB dialect; input tables registered as views by name).
