@@ -22,9 +22,6 @@ from tablescope.functions.text import parse_name_age
 from tablescope.operators.profile import column_counts
 from tablescope.sources.sinks import write_format
 
-PEOPLE_SCHEMA = "name string, age int"
-
-
 def validate_people_lines(lines: DataFrame, column: str = "value", keys=("file_name", "line_no")) -> DataFrame:
     """Every line with ``name, age`` for valid lines and an ``error`` for bad ones.
 
@@ -92,10 +89,15 @@ def ingest_people(
     written to ``quarantine`` when given and returned. ``mode='overwrite'``
     replaces the target instead of adding to it.
     """
-    rows, rejected = accepted_people(lines, column, file_column)
-    write_format(rows, target, fmt, mode=mode)
+    checked = validate_people_lines(lines, column, keys=(file_column, "line_no"))
+    rejected = rejected_files(checked, file_column)
     if quarantine:
+        # Written first and read back, so the lines are scanned once to find the
+        # rejected files and once to load the accepted ones.
         write_format(rejected, quarantine, "parquet", mode="overwrite")
+        rejected = lines.sparkSession.read.parquet(quarantine)
+    rows = checked.join(rejected.select(file_column), file_column, "left_anti").select("name", "age")
+    write_format(rows, target, fmt, mode=mode)
     return rejected
 
 
