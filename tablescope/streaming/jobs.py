@@ -104,6 +104,14 @@ def stream_ingest_people(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds two writes (rows and rejected files); keep it for both.
+        batch = batch.persist()
+        try:
+            _load_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _load_batch(batch: DataFrame, batch_id: int) -> None:
         rows, bad = accepted_people(batch, column, file_column)
         tag = F.lit(int(batch_id)).alias("load_batch")
         (
