@@ -83,6 +83,11 @@ def column_comment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return metastore.column_comment_gaps(_meta(spark, data_dir))
 
 
+def comment_coverage_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table owner: kept tables and columns with and without a usable comment."""
+    return metastore.comment_coverage_by_owner(_meta(spark, data_dir))
+
+
 def metastore_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metastore references that lead nowhere, as (kind, id) findings."""
     return metastore.metastore_orphans(_meta(spark, data_dir))

@@ -220,6 +220,32 @@ def column_comment_gaps(meta: Metastore) -> DataFrame:
     )
 
 
+def comment_coverage_by_owner(meta: Metastore) -> DataFrame:
+    """Per table owner: kept tables and their columns, with and without a usable comment.
+
+    Columns: ``owner, table_count, commented_tables, column_count,
+    commented_columns``. A table's comment is its ``comment`` parameter; a
+    comment is usable when it is not NULL, empty or only white space. Tables
+    without an owner form one group. Column counts are aggregated per
+    ``cd_id`` before the join, so no join multiplies rows.
+    """
+    per_cd = columns_per_cd(meta)
+    tables = (
+        tables_of(meta)
+        .join(table_comments(meta), "tbl_id", "left")
+        .join(_storage(meta), "sd_id", "left")
+        .join(per_cd, "cd_id", "left")
+    )
+    columns = F.coalesce(F.col("column_count"), F.lit(0))
+    uncommented = F.coalesce(F.col("uncommented_count"), F.lit(0))
+    return tables.groupBy("owner").agg(
+        F.count(F.lit(1)).alias("table_count"),
+        F.count_if(~is_blank(F.col("table_comment"))).alias("commented_tables"),
+        F.sum(columns).cast("bigint").alias("column_count"),
+        F.sum(columns - uncommented).cast("bigint").alias("commented_columns"),
+    )
+
+
 def metastore_orphans(meta: Metastore) -> DataFrame:
     """References that lead nowhere, as ``(kind, id)`` findings.
 
@@ -356,6 +382,24 @@ WHERE t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp
   AND (c.comment IS NULL OR regexp_full_match(c.comment, '[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]*'))
 """
 
+COMMENT_COVERAGE_BY_OWNER_SQL = r"""
+WITH comments AS (
+  SELECT tbl_id, max(param_value) AS table_comment FROM table_params WHERE param_key = 'comment' GROUP BY tbl_id
+), cc AS (
+  SELECT cd_id, count(*) AS n,
+    count(*) FILTER (WHERE comment IS NULL OR regexp_full_match(comment, '[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]*')) AS blank
+  FROM columns_v2 GROUP BY cd_id
+)
+SELECT t.owner, count(*)::BIGINT AS table_count,
+  count(*) FILTER (WHERE cm.table_comment IS NOT NULL
+    AND NOT regexp_full_match(cm.table_comment, '[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]*'))::BIGINT AS commented_tables,
+  sum(coalesce(cc.n, 0))::BIGINT AS column_count, sum(coalesce(cc.n, 0) - coalesce(cc.blank, 0))::BIGINT AS commented_columns
+FROM tbls t JOIN dbs d ON t.db_id = d.db_id LEFT JOIN comments cm ON cm.tbl_id = t.tbl_id
+LEFT JOIN sds s ON s.sd_id = t.sd_id LEFT JOIN cc ON cc.cd_id = s.cd_id
+WHERE t.tbl_name NOT LIKE 'select_sql_temp_table%' AND t.tbl_name NOT LIKE 'temp_%'
+GROUP BY t.owner
+"""
+
 METASTORE_ORPHANS_SQL = r"""
 SELECT 'table_without_db' AS kind, tbl_id::BIGINT AS id FROM tbls WHERE db_id IS NULL OR db_id NOT IN (SELECT db_id FROM dbs)
 UNION ALL SELECT 'table_without_sd', tbl_id FROM tbls WHERE sd_id IS NULL OR sd_id NOT IN (SELECT sd_id FROM sds)

@@ -29,6 +29,7 @@ CASES = [
     (jobs.database_summary, metastore.DATABASE_SUMMARY_SQL),
     (jobs.column_comment_gaps, metastore.COLUMN_COMMENT_GAPS_SQL),
     (jobs.metastore_orphans, metastore.METASTORE_ORPHANS_SQL),
+    (jobs.comment_coverage_by_owner, metastore.COMMENT_COVERAGE_BY_OWNER_SQL),
     (jobs.readiness_gate, gate.READINESS_SQL),
     (jobs.latest_member_rows, members.LATEST_MEMBER_ROWS_SQL),
     (jobs.explode_attr_pairs, members.EXPLODE_ATTR_PAIRS_SQL),

@@ -272,3 +272,12 @@ def test_written_report_is_clustered_by_table(spark, scratch):
         t = pq.read_table(f.replace("file://", "").replace("file:", ""), columns=["table_name", "field_sort"]).to_pylist()
         keys = [(x["table_name"], x["field_sort"]) for x in t]
         assert keys == sorted(keys)
+
+
+def test_comment_coverage_by_owner(spark):
+    meta = small_metastore(spark)
+    rows = {r.owner: tuple(r)[1:] for r in metastore.comment_coverage_by_owner(meta).collect()}
+    # Kept tables of known databases: t (owner o, commented, 4 columns of which 2 usable),
+    # temp (o, blank comment, 1 column), tmp_x (o, no comment, 1 blank column),
+    # no_sd (no owner, no columns), elsewhere (o, 1 commented column).
+    assert rows == {"o": (4, 1, 7, 4), None: (1, 0, 0, 0)}
