@@ -189,6 +189,20 @@ SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest(CASE WHEN value = ''
      ELSE string_split(rtrim(value, ','), ',') END) AS word FROM word_lines) GROUP BY word
 """
 
+SPLIT_TO_ROWS_SQL = r"""
+WITH s AS (
+  SELECT file_name, line_no, regexp_split_to_array(value, '[ \t\n\v\f\r]*,[ \t\n\v\f\r]*') AS parts FROM word_lines
+), t AS (
+  SELECT file_name, line_no,
+    CASE WHEN len(parts) = 1 THEN parts
+         ELSE parts[1:len(parts) - coalesce(list_position(list_transform(list_reverse(parts), lambda x: x <> ''), true) - 1, len(parts))]
+    END AS kept
+  FROM s
+)
+SELECT file_name, line_no, (i - 1)::INT AS pos, kept[i] AS word
+FROM (SELECT file_name, line_no, kept, unnest(generate_series(1, len(kept))) AS i FROM t WHERE len(kept) > 0)
+"""
+
 VALUE_COUNT_SQL = r"""
 SELECT member_id::VARCHAR AS value, count(*)::BIGINT AS count FROM member_profile GROUP BY 1
 """

@@ -38,6 +38,7 @@ CASES = [
     (jobs.column_distinct_counts, members.COLUMN_DISTINCT_COUNTS_SQL),
     (jobs.sql_named_functions, members.SQL_NAMED_FUNCTIONS_SQL),
     (jobs.value_count, words.VALUE_COUNT_SQL),
+    (jobs.split_to_rows, words.SPLIT_TO_ROWS_SQL),
     (jobs.names_with_suffix, scores.NAMES_WITH_SUFFIX_SQL),
     (jobs.name_counts, scores.NAME_COUNTS_SQL),
     (jobs.name_counts_ignore_case, scores.NAME_COUNTS_IGNORE_CASE_SQL),
