@@ -263,3 +263,45 @@ WITH checked AS (
 )
 SELECT name AS value, count(*)::BIGINT AS count FROM classified WHERE file_name NOT IN (SELECT file_name FROM classified WHERE error IS NOT NULL) GROUP BY name
 """
+
+
+READ_PEOPLE_JSON_SQL = r"""
+WITH j AS (
+  SELECT file_name, line_no, value FROM person_json
+  WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+), f AS (
+  SELECT file_name, line_no,
+    json_type(value, '$.name') AS name_type, json_extract_string(value, '$.name') AS name_text,
+    json_type(value, '$.age') AS age_type, json_extract_string(value, '$.age') AS age_text,
+    json_type(value, '$.timestamp') AS ts_type, json_extract_string(value, '$.timestamp') AS ts_text
+  FROM j
+)
+SELECT file_name, line_no,
+  CASE WHEN name_type = 'VARCHAR' THEN name_text END AS name,
+  CASE WHEN age_type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(age_text AS BIGINT)
+       WHEN age_type = 'DOUBLE' AND floor(TRY_CAST(age_text AS DOUBLE)) = TRY_CAST(age_text AS DOUBLE)
+         THEN TRY_CAST(TRY_CAST(age_text AS DOUBLE) AS BIGINT) END AS age,
+  CASE WHEN ts_type = 'VARCHAR' AND regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN TRY_CAST(ts_text AS TIMESTAMP)
+       WHEN ts_type = 'VARCHAR' AND regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z')
+         THEN TRY_CAST(replace(substr(ts_text, 1, 19), 'T', ' ') AS TIMESTAMP) END AS ts
+FROM f
+"""
+
+JSON_NAMES_UPPER_SQL = (
+    "SELECT file_name, line_no, upper(replace(coalesce(name, ''), 'ß', 'SS')) AS name_upper FROM ("
+    + READ_PEOPLE_JSON_SQL
+    + ")"
+)
+
+PROFILE_JSON_PEOPLE_SQL = (
+    "SELECT field_name, total_num, unempty_num, "
+    + "CASE WHEN unempty_num = total_num THEN '100.00%' ELSE (unempty_num::DOUBLE / total_num * 100)::VARCHAR || '%' END AS saturation FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS field_name, count(*)::BIGINT AS total_num, count({c})::BIGINT AS unempty_num FROM ("
+        + READ_PEOPLE_JSON_SQL
+        + ")"
+        for c in ("name", "age", "ts")
+    )
+    + ")"
+)

@@ -56,6 +56,9 @@ CASES = [
     (jobs.ingest_people_text, people.INGEST_PEOPLE_SQL),
     (jobs.streaming_ingest_people, people.INGEST_PEOPLE_SQL),
     (jobs.people_name_frequency, people.PEOPLE_NAME_FREQUENCY_SQL),
+    (jobs.read_people_json, people.READ_PEOPLE_JSON_SQL),
+    (jobs.json_names_upper, people.JSON_NAMES_UPPER_SQL),
+    (jobs.profile_json_people, people.PROFILE_JSON_PEOPLE_SQL),
 ]
 
 
