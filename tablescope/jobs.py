@@ -247,6 +247,14 @@ def user_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- score feed ----------------------------------------------------------------
 
 
+# What user_table_function returns: every ';'-separated piece of ext_attrs with its position.
+USER_TABLE_FUNCTION_SQL = r"""
+SELECT member_id, (i - 1)::INT AS pos, parts[i] AS piece
+FROM (SELECT member_id, parts, unnest(generate_series(1, len(parts))) AS i
+      FROM (SELECT member_id, string_split(ext_attrs, ';') AS parts FROM member_profile WHERE ext_attrs IS NOT NULL))
+"""
+
+
 def names_with_suffix(spark: SparkSession, data_dir: str, suffix: str = "_ok") -> DataFrame:
     """``score_rows`` names with a suffix appended (also SQL ``sparkudf``)."""
     register_builtin_functions(spark, suffix)

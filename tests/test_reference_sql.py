@@ -39,6 +39,7 @@ CASES = [
     (jobs.sql_named_functions, members.SQL_NAMED_FUNCTIONS_SQL),
     (jobs.value_count, words.VALUE_COUNT_SQL),
     (jobs.split_to_rows, words.SPLIT_TO_ROWS_SQL),
+    (jobs.user_table_function, jobs.USER_TABLE_FUNCTION_SQL),
     (jobs.names_with_suffix, scores.NAMES_WITH_SUFFIX_SQL),
     (jobs.name_counts, scores.NAME_COUNTS_SQL),
     (jobs.name_counts_ignore_case, scores.NAME_COUNTS_IGNORE_CASE_SQL),
