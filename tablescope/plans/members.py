@@ -49,10 +49,11 @@ def column_value_counts(df: DataFrame, columns: Sequence[str] = MEMBER_TEXT_COLU
     counted; the count is combined map-side, so a value shared by most rows
     costs one row per partition.
     """
-    pairs = F.inline(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value")) for c in columns])
+    pairs = "stack({n}, {args}) AS (column_name, value)".format(
+        n=len(columns),
+        args=", ".join(f"{sql_string(c)}, CAST({sql_name(c)} AS STRING)" for c in columns),
     )
-    return df.select(pairs).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    return df.selectExpr(pairs).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def _unpivot_counts(row_df: DataFrame, columns: Sequence[str], out: str) -> DataFrame:
@@ -69,7 +70,7 @@ def column_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None)
     scan expanded per column and aggregated in two map-side-combined steps.
     """
     columns = list(columns or df.columns)
-    row = df.agg(*[F.count_distinct(col(c)).alias(f"__c{i}") for i, c in enumerate(columns)])
+    row = df.selectExpr(*[f"count(DISTINCT {sql_name(c)}) AS __c{i}" for i, c in enumerate(columns)])
     return _unpivot_counts(row, columns, "distinct_count")
 
 
