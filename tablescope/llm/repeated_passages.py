@@ -4,10 +4,10 @@ A window is ``WINDOW`` consecutive words of one document. Consecutive windows
 whose smallest five-word hash is the same travel together, as one packed string
 of words, to the bucket of that hash. There the strings are sorted by where they
 first stand, and a window seen before is a repeat. Only strings whose smallest
-hash stands in at least two places are packed at all; equal strings are merged
-before the shuffle to the buckets. Windows of a very common hash travel alone,
-each to the bucket of its own words, so that no bucket gathers a large share of
-the corpus.
+hash stands in at least two places are packed at all, and of equal strings only
+the first: the others are repeats as a whole. Windows of a very common hash
+travel alone, each to the bucket of its own words and merged before the shuffle,
+so that no bucket gathers a large share of the corpus.
 """
 
 from __future__ import annotations
@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.text import gram_hashes, groups, text_slices, words_of
+from tablescope.llm.text import gram_hashes, groups, span_hashes, text_slices, words_of
 from tablescope.session import checkpoint_dir
 
 WINDOW = 20
 GRAM = 5
 #: A smallest hash in more places than this has its windows dealt out one by one.
 COMMON = 5_000
+#: So many windows that travel alone are merged at a time in a task.
+HELD_WINDOWS = 100_000
 
 
 def _runs(first: np.ndarray, grams: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -105,41 +107,58 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             for low, high, data, offsets in text_slices(batch.column("text")):
                 words = words_of(data, offsets)
                 row, start, windows, smallest, places = _runs(words.first, gram_hashes(words.hash, GRAM), window)
+                content = span_hashes(words.hash, words.first[row] + start, windows + window - 1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(smallest, pa.int64()), pa.array(ids[low:high][row], pa.int64()), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(places.astype(np.int32))],
-                    ["smallest", "doc_id", "start", "windows", "places"],
+                    [pa.array(smallest, pa.int64()), pa.array(content), pa.array(ids[low:high][row], pa.int64()), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(places.astype(np.int32))],
+                    ["smallest", "content", "doc_id", "start", "windows", "places"],
                 )
 
-    runs = docs.mapInArrow(find, "smallest long, doc_id long, start int, windows int, places int")
+    runs = docs.mapInArrow(find, "smallest long, content long, doc_id long, start int, windows int, places int")
     often = runs.groupBy("smallest").agg(F.sum("places").alias("n")).where("n > 1").select("smallest", (F.col("n") > COMMON).alias("alone"))
-    suspects = (
-        runs.drop("places").join(often, "smallest")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "smallest", "alone")).alias("runs")).checkpoint()
-    )
+    suspects = runs.drop("places").join(often, "smallest").checkpoint()
+    strings = suspects.groupBy("smallest", "content", "windows", "alone").agg(F.min(F.struct("doc_id", "start")).alias("at"))
+    to_pack = strings.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.start", "windows", "smallest", "alone")).alias("strings"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alone_at: dict[bytes, tuple[int, int, int]] = {}
+
+        def rows(out: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["bucket", "doc_id", "start", "words"])
+
         for batch in batches:
-            each = batch.column("runs")
+            each = batch.column("strings")
             for low, high, data, offsets in text_slices(batch.column("text")):
+                if each.slice(low, high - low).null_count == high - low:
+                    continue
                 words = words_of(data, offsets)
                 out: list[tuple] = []
                 for row in range(low, high):
+                    if not each[row].is_valid:
+                        continue
                     first, doc_id = int(words.first[row - low]), batch.column("doc_id")[row].as_py()
-                    runs = each[row].values
-                    for start, windows, smallest, alone in zip(*(runs.field(k).to_pylist() for k in range(4))):
-                        if alone:
-                            for k in range(first + start, first + start + windows):
-                                own = int(gram_hashes(words.hash[k : k + window], window).view(np.int64)[0])
-                                out.append((own, doc_id, k - first, _packed(data, words.start[k : k + window], words.end[k : k + window])))
-                        else:
-                            part = slice(first + start, first + start + windows + window - 1)
+                    strings = each[row].values
+                    for start, windows, smallest, alone in zip(*(strings.field(k).to_pylist() for k in range(4))):
+                        begin = first + start
+                        if not alone:
+                            part = slice(begin, begin + windows + window - 1)
                             out.append((smallest, doc_id, start, _packed(data, words.start[part], words.end[part])))
+                            continue
+                        own = gram_hashes(words.hash[begin : begin + windows + window - 1], window).view(np.int64).tolist()
+                        for k in range(windows):
+                            part = slice(begin + k, begin + k + window)
+                            at, packed = (doc_id, start + k, own[k]), _packed(data, words.start[part], words.end[part])
+                            alone_at[packed] = min(at, alone_at.get(packed, at))
+                    if len(alone_at) >= HELD_WINDOWS:
+                        out += [(own, doc_id, start, packed) for packed, (doc_id, start, own) in alone_at.items()]
+                        alone_at.clear()
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["bucket", "doc_id", "start", "words"])
+                    yield rows(out)
+        if alone_at:
+            yield rows([(own, doc_id, start, packed) for packed, (doc_id, start, own) in alone_at.items()])
 
-    packed = docs.join(suspects, "doc_id").mapInArrow(pack, "bucket long, doc_id long, start int, words binary")
-    strings = packed.groupBy("bucket", "words").agg(F.min(F.struct("doc_id", "start")).alias("at")).select("bucket", "at.*", "words")
-    first = _first_places(strings, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "repeats")).alias("first"))
+    # Both joins keep every document, so that Spark deals out the texts only once.
+    packed = docs.join(to_pack, "doc_id", "left").mapInArrow(pack, "bucket long, doc_id long, start int, words binary")
+    first = _first_places(packed, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "repeats")).alias("first"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,7 +180,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                 ["doc_id", "n_words", "n_removed", "text", "kept_words"],
             )
 
-    found = suspects.select("doc_id", F.transform("runs", lambda r: F.struct(r["start"], r["windows"], r["alone"])).alias("runs")).join(first, "doc_id", "left")
+    found = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "alone")).alias("runs")).join(first, "doc_id", "left")
     return docs.join(found, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string, kept_words string")
 
 

@@ -147,7 +147,7 @@ def similar_groups(docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int =
     sets = shingle_sets(docs, n_words).checkpoint()
     # Equal sets are one from here on, whatever their number.
     same = sets.where("set_hash is not null").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
-    first = sets.join(same, "set_hash").where("doc_id = first_id").dropDuplicates(["doc_id"])
+    first = sets.join(same, "set_hash").where("doc_id = first_id")
     tiles = _tiles(first, percent).groupBy("doc_id").agg(F.collect_set("tile").alias("tiles"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

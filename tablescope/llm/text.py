@@ -124,6 +124,14 @@ def gram_hashes(word_hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(total)
 
 
+def span_hashes(word_hashes: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Hash of each span of ``length`` words from word ``start`` on."""
+    up, down = _powers(len(word_hashes) + 1)
+    sums = np.zeros(len(word_hashes) + 1, np.uint64)
+    np.cumsum(word_hashes * up[:-1], out=sums[1:])
+    return mix((sums[start + length] - sums[start]) * down[start] + length.astype(np.uint64))
+
+
 def short_hash(word_hashes: np.ndarray) -> np.uint64:
     """Hash of a whole sequence of fewer than 64 words, distinct by its length."""
     n = len(word_hashes)
