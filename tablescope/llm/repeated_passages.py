@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.llm.text import gram_hashes, groups, span_hashes, text_slices, words_of
+from tablescope.llm.text import gram_hashes, span_hashes, text_slices, words_of
 from tablescope.session import checkpoint_dir
 
 WINDOW = 20
@@ -68,21 +68,27 @@ def _first_places(strings: DataFrame, window: int) -> DataFrame:
     """For each distinct string, at its first place, which of its windows are repeats (one byte each)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket in groups(batches, "bucket"):
-            seen: set[bytes] = set()
+        seen: set[bytes] = set()
+        last = None
+        for batch in batches:
             repeats = []
-            for words in bucket.column("words").to_pylist():
-                cuts = [-1, *np.flatnonzero(np.frombuffer(words, np.uint8) == 32).tolist(), len(words)]
+            for bucket, words in zip(batch.column("bucket").to_pylist(), batch.column("words").to_pylist()):
+                if bucket != last:
+                    seen, last = set(), bucket
+                cuts, at = [-1], words.find(b" ")
+                while at >= 0:
+                    cuts.append(at)
+                    at = words.find(b" ", at + 1)
+                cuts.append(len(words))
                 flags = bytearray(len(cuts) - window)
-                for k in range(len(flags)):
-                    one = words[cuts[k] + 1 : cuts[k + window]]
+                for k, (low, high) in enumerate(zip(cuts, cuts[window:])):
+                    one = words[low + 1 : high]
                     if one in seen:
                         flags[k] = 1
                     else:
                         seen.add(one)
                 repeats.append(bytes(flags))
-            table = pa.table([bucket.column("doc_id"), bucket.column("start"), pa.array(repeats, pa.binary())], ["doc_id", "start", "repeats"])
-            yield from table.combine_chunks().to_batches()
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("start"), pa.array(repeats, pa.binary())], ["doc_id", "start", "repeats"])
 
     ordered = strings.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start")
     return ordered.mapInArrow(run, "doc_id long, start int, repeats binary")
