@@ -32,7 +32,7 @@ _PLAIN = re.compile(r" ?[A-Za-z]+\Z")
 # How this family of vocabularies splits a text before merging.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Entries that a Python worker remembers at most.
-HELD_PARTS, HELD_PAIRS = 400_000, 1_000_000
+HELD_PARTS, HELD_PAIRS = 1_500_000, 1_000_000
 #: An output batch holds the counts of about this many characters.
 BATCH_CHARS = 4 << 20
 
