@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 from zlib import crc32
 
 import numpy as np
@@ -27,7 +28,7 @@ END_OF_DOCUMENT = 1
 #: Documents whose rests are packed together.
 BUCKET_DOCUMENTS = 5_000
 #: Words that a Python worker remembers at most, and encodes at a time.
-HELD_WORDS = 1_000_000
+HELD_WORDS = 2_000_000
 #: Texts encoded at a time, in characters.
 PART_CHARS = 4 << 20
 
@@ -47,7 +48,7 @@ class WordIds(dict):
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
+                self[word] = pack(f"<{len(found.ids)}I", *found.ids)
 
 
 @lru_cache(maxsize=2)
