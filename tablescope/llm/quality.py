@@ -56,7 +56,7 @@ class QualityModel:
         self.output[-1] = -12
         self.bias = np.full(1, 6, np.float32)
         self.constant = float(sample.labels.mean()) if len(sample.labels) else 0.5
-        self.fitted = 0 < self.constant < 1
+        self.fitted = len(set(sample.labels.tolist())) == 2
         if self.fitted:
             self._fit(sample, rng)
 

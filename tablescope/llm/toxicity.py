@@ -55,7 +55,7 @@ class ToxicityModel:
 
     def __init__(self, sample: Sample):
         self.constant = float(sample.labels.mean()) if len(sample.labels) else 0.5
-        self.fitted = 0 < self.constant < 1
+        self.fitted = len(set(sample.labels.tolist())) == 2
         if not self.fitted:
             return
         toxic = b"".join(toxic_beginnings(sample.texts, sample.labels)) or b" "
