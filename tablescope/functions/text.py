@@ -68,7 +68,7 @@ def explode_pairs(col: Column | str, pair_sep: str = ";", kv_sep: str = ":") ->
 
 
 # A field is an optionally signed run of ASCII digits; range is checked by the cast.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parse_name_age(col: Column | str, sep: str = " ") -> Column:

@@ -28,7 +28,7 @@ from tablescope.session import fresh_dir, job_dir, work_dir
 from tablescope.sources.catalog import save_table
 from tablescope.sources.tables import CatalogTables, FolderTables
 from tablescope.streaming import jobs as streams
-from tablescope.streaming.core import file_stream
+from tablescope.streaming.core import table_stream
 
 DEFAULT_DATABASE = "ods_member"
 DICTIONARY_DATABASE = "dw_core"
@@ -393,35 +393,35 @@ def _stream_dirs(spark: SparkSession, name: str, data_dir: str) -> tuple[str, st
 def streaming_word_count(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Word counts of ``word_lines`` read as a stream of files; resumes on rerun."""
     result, checkpoint = _stream_dirs(spark, "streaming_word_count", data_dir)
-    stream = file_stream(spark, data_dir, glob="word_lines.parquet")
+    stream = table_stream(spark, data_dir, "word_lines")
     return streams.stream_word_count(stream, result, checkpoint, every=every)
 
 
 def streaming_name_counts(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Running row count per name over ``score_rows`` read as a stream."""
     result, checkpoint = _stream_dirs(spark, "streaming_name_counts", data_dir)
-    stream = file_stream(spark, data_dir, glob="score_rows.parquet", max_files_per_trigger=1)
+    stream = table_stream(spark, data_dir, "score_rows", max_files_per_trigger=1)
     return streams.stream_key_counts(stream, result, checkpoint, "name", every=every)
 
 
 def streaming_score_average(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Running mean score per name over ``score_rows`` read as a stream."""
     result, checkpoint = _stream_dirs(spark, "streaming_score_average", data_dir)
-    stream = file_stream(spark, data_dir, glob="score_rows.parquet", max_files_per_trigger=1)
+    stream = table_stream(spark, data_dir, "score_rows", max_files_per_trigger=1)
     return streams.stream_key_average(stream, result, checkpoint, "name", "score", every=every)
 
 
 def streaming_fill_rate(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Running fill rate of every ``member_profile`` column read as a stream."""
     result, checkpoint = _stream_dirs(spark, "streaming_fill_rate", data_dir)
-    stream = file_stream(spark, data_dir, glob="member_profile.parquet")
+    stream = table_stream(spark, data_dir, "member_profile")
     return streams.stream_fill_rate(stream, result, checkpoint, every=every)
 
 
 def streaming_ingest_people(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """``person_lines`` loaded as they arrive, whole files or nothing."""
     base = job_dir(spark, "streaming_ingest_people", data_dir)
-    stream = file_stream(spark, data_dir, glob="person_lines.parquet")
+    stream = table_stream(spark, data_dir, "person_lines")
     return streams.stream_ingest_people(
         stream, f"{base}/rows", f"{base}/checkpoint", rejected=f"{base}/rejected", every=every
     )

@@ -59,9 +59,10 @@ def wait_until_ready(
         if count >= min_rows:
             spark = df.sparkSession
             return spark.createDataFrame([(int(count), True)], "row_count bigint, ready boolean")
-        if clock() + interval > deadline:
+        left = deadline - clock()
+        if left <= 0:
             raise NotReadyError(f"only {count} of {min_rows} rows after {timeout} s")
-        sleep(interval)
+        sleep(min(interval, left))
 
 
 # Reference SQL (DuckDB dialect; input tables registered as views by name).

@@ -138,14 +138,15 @@ def parse_person_json(col: Column | str) -> Column:
     time. Keys are case-sensitive; other keys are ignored.
     """
     text = F.col(col) if isinstance(col, str) else col
-    # Parsing the line wrapped in [ ] makes a second value on the line (for
-    # example two objects) a syntax error or a second element, so "exactly one
-    # object" is one parse plus a look at element 1.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    # The line is parsed as the first element of an array whose second is the
+    # line's own hash. Anything after the first object, even a closing bracket
+    # that would end the parse early, leaves another value or none there.
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
     v = F.try_variant_get(wrapped, "$[0]", "variant")
     is_object = (
         wrapped.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == mark, F.lit(False))
         & F.coalesce(_json_type(v).startswith("OBJECT"), F.lit(False))
         & text.rlike(r"^[ \t\r\n]*\{")
         & text.rlike(r"\}[ \t\r\n]*$")
@@ -153,7 +154,7 @@ def parse_person_json(col: Column | str) -> Column:
     name_v = F.try_variant_get(v, "$.name", "variant")
     name = F.when(_json_type(name_v) == "STRING", F.try_variant_get(v, "$.name", "string"))
     age_type = _json_type(F.try_variant_get(v, "$.age", "variant"))
-    age_dec = F.try_variant_get(v, "$.age", "decimal(38,10)")
+    age_dec = F.try_variant_get(v, "$.age", "decimal(38,18)")
     age_dbl = F.try_variant_get(v, "$.age", "double")
     age = (
         F.when(age_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(v, "$.age", "bigint"))
@@ -162,8 +163,8 @@ def parse_person_json(col: Column | str) -> Column:
     )
     ts_v = F.try_variant_get(v, "$.timestamp", "variant")
     ts_text = F.when(_json_type(ts_v) == "STRING", F.try_variant_get(v, "$.timestamp", "string"))
-    spaced = ts_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    iso = ts_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$")
+    spaced = ts_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
+    iso = ts_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z")
     wall_clock = F.when(spaced, ts_text).when(iso, F.regexp_replace(F.substring(ts_text, 1, 19), "T", " "))
     ts = wall_clock.try_cast("timestamp_ntz")
     return F.struct(

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,7 +54,8 @@ def word_count_text(spark: SparkSession, source: str, target: str, pattern: str
 def read_count_lines(spark: SparkSession, path: str) -> DataFrame:
     """Parse ``(word,count)`` text lines back into ``(word, count)``."""
     lines = spark.read.text(path)
-    parts = F.regexp_extract("value", r"^\((.*),([0-9]+)\)$", 1), F.regexp_extract("value", r"^\((.*),([0-9]+)\)$", 2)
+    pattern = r"(?s)^\((.*),([0-9]+)\)\z"
+    parts = F.regexp_extract("value", pattern, 1), F.regexp_extract("value", pattern, 2)
     return lines.select(parts[0].alias("word"), parts[1].cast("bigint").alias("count"))
 
 
@@ -85,9 +87,9 @@ def value_count_path(spark: SparkSession, path: str, fmt: str = "parquet", posit
 def pattern_is_valid(spark: SparkSession, pattern: str) -> bool:
     """Whether ``pattern`` compiles as a Java regular expression."""
     try:
-        spark.range(1).select(F.split(F.lit("x"), pattern)).collect()
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(pattern)
         return True
-    except Exception:
+    except IllegalArgumentException:
         return False
 
 

@@ -34,6 +34,15 @@ def file_stream(
     return reader.schema(schema).load(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet files of ``table`` in ``folder`` as a stream, later arrivals included.
+
+    A table is a file ``<table>.parquet``, further files whose names begin with the
+    table's, or a folder of part files.
+    """
+    return file_stream(spark, f"{folder.rstrip('/')}/{table}*.parquet", max_files_per_trigger=max_files_per_trigger)
+
+
 def replace_table(path: str, fmt: str = "parquet", prepare: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function that rewrites the result at ``path`` each batch."""
 

@@ -78,7 +78,7 @@ def test_gate_waits_then_times_out(spark):
 
     with pytest.raises(NotReadyError):
         wait_until_ready(lambda: spark.range(1), min_rows=3, interval=3, timeout=10, sleep=sleep, clock=lambda: now[0])
-    assert sleeps == [3, 3, 3]
+    assert sleeps == [3, 3, 3, 1]
 
 
 def test_gate_sees_new_rows(spark, scratch):
