@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 
 
 def literal_pattern(text: str) -> str:
-    """A Java regular expression that matches ``text`` literally."""
+    """A Java regular expression that matches ``text`` literally.
+
+    One character stays one character (escaped if need be): Java splits on that
+    without its regular-expression engine.
+    """
+    if len(text) == 1:
+        return "\\" + text if text in ".$|()[{^?*+\\" else text
     if "\\E" in text:
         return "".join("\\" + ch if not ch.isalnum() else ch for ch in text)
     return "\\Q" + text + "\\E"
@@ -43,8 +49,11 @@ def split_tokens(col: Column | str, pattern: str = ",", *, regex: bool = False)
     with no match at all (including ``''``) is returned whole.
     """
     col = F.col(col) if isinstance(col, str) else col
-    java_pattern = pattern if regex else literal_pattern(pattern)
-    tokens = F.split(col, java_pattern, -1)
+    if len(pattern) == 1 and not regex:
+        text = F.rtrim(col, F.lit(pattern))
+        only_separators = (text == "") & (col != "")
+        return F.when(only_separators, F.array().cast("array<string>")).otherwise(F.split(text, literal_pattern(pattern), -1))
+    tokens = F.split(col, pattern if regex else literal_pattern(pattern), -1)
     return F.when(F.size(tokens) == 1, tokens).otherwise(_drop_trailing_empty(tokens))
 
 
@@ -105,11 +114,19 @@ def split_tokens_sql(text: str, pattern: str) -> str:
 
 def explode_pairs_sql(text: str, pair_sep: str = ";", kv_sep: str = ":") -> str:
     """SQL text of :func:`explode_pairs` (an ``array<struct<col1, col2>>``)."""
-    pieces = split_tokens_sql(text, _sql_regex(pair_sep))
-    parts = split_tokens_sql("piece", _sql_regex(kv_sep))
+    pieces = _split_at_sql(text, pair_sep)
+    parts = _split_at_sql("piece", kv_sep)
     return f"transform({pieces}, piece -> named_struct('col1', get({parts}, 0), 'col2', get({parts}, 1)))"
 
 
-def _sql_regex(separator: str) -> str:
-    pattern = literal_pattern(separator).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{pattern}'"
+def _split_at_sql(text: str, separator: str) -> str:
+    """SQL text that splits ``text`` at a literal ``separator``."""
+    pattern = _sql_string(literal_pattern(separator))
+    if len(separator) > 1:
+        return split_tokens_sql(text, pattern)
+    trimmed = f"trim(TRAILING {_sql_string(separator)} FROM {text})"
+    return f"CASE WHEN {trimmed} = '' AND {text} != '' THEN CAST(array() AS ARRAY<STRING>) ELSE split({trimmed}, {pattern}, -1) END"
+
+
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
