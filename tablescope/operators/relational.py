@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # character, so 'temp_%' also matches 'template_x'; 'tmp_x' does not match).
 THROWAWAY_PATTERNS = ("select_sql_temp_table%", "temp_%")
 
-# Above this many rows a side with a known row count is not broadcast.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def col(name: str) -> Column:
     """A column by exact name, quoted so dots and spaces are safe."""
@@ -52,16 +49,17 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | c.rlike(r"(?U)^\s*$")
 
 
-def broadcast_bounded(df: DataFrame, known_rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the side's row count is known to be small."""
-    return F.broadcast(df) if known_rows <= max_rows else df
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping duplicates."""
+    """Stack frames by column name, keeping duplicates.
+
+    Halves are stacked first, so that the plan of thousands of frames stays shallow.
+    """
     if not frames:
         raise ValueError("union_all needs at least one frame")
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    if len(frames) == 1:
+        return frames[0]
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]))
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:

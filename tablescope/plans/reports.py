@@ -9,9 +9,8 @@ Plan shape, whatever the number of tables:
 1. the data dictionary of the database (metastore joins, no data scanned);
 2. one wide aggregate per kept table (``count(1)`` and ``count(c)`` for every
    column), unioned - each table is scanned exactly once;
-3. the per-column counts (one row per column, a size known on the driver from
-   the table schemas) are broadcast into a join with the dictionary on table
-   name and upper-cased column name;
+3. the per-column counts are joined to the dictionary on table name and
+   upper-cased column name;
 4. the report is clustered by table and sorted by position, then written in one
    job.
 
@@ -32,9 +31,8 @@ from pyspark.sql import types as T
 
 from tablescope.functions.percent import raw_percent, rounded_percent
 from tablescope.operators.profile import column_counts, profile
-from tablescope.operators.relational import broadcast_bounded, cluster_sort, col, number_rows, union_all
+from tablescope.operators.relational import cluster_sort, col, number_rows, union_all
 from tablescope.plans.metastore import Metastore, data_dictionary, tables_of
-from tablescope.session import fresh_dir
 from tablescope.sources.catalog import save_table
 
 # Report tables written by the database jobs.
@@ -63,38 +61,6 @@ def kept_table_names(meta: Metastore, database: str) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
-# Tables profiled per plan. Larger databases are profiled in batches whose
-# counts are staged as Parquet in the shared folder, which keeps each plan
-# small; every table is still scanned exactly once.
-TABLES_PER_PLAN = 200
-
-
-def _batch_counts(source, names: Sequence[str]) -> tuple[DataFrame, int]:
-    frames, width = [], 0
-    for name in names:
-        df = source.load(name)
-        width += len(df.columns)
-        frames.append(column_counts(df).withColumn("table_name", F.lit(name)))
-    return union_all(frames), width
-
-
-def _profiles(
-    spark: SparkSession, source, names: Sequence[str], per_plan: int | None = None
-) -> tuple[DataFrame | None, int]:
-    per_plan = per_plan or TABLES_PER_PLAN
-    if not names:
-        return None, 0
-    if len(names) <= per_plan:
-        return _batch_counts(source, names)
-    staging = fresh_dir(spark, "column_counts")
-    width = 0
-    for start in range(0, len(names), per_plan):
-        counts, batch_width = _batch_counts(source, names[start : start + per_plan])
-        width += batch_width
-        counts.write.mode("append").parquet(staging)
-    return spark.read.parquet(staging), width
-
-
 def registered_counts(
     meta: Metastore,
     source,
@@ -105,22 +71,23 @@ def registered_counts(
 
     ``source`` maps a table name to its data (``sources.tables``); a kept
     table without data raises ``MissingTableError``. ``tables`` limits the
-    report to some of the kept tables. Columns match ignoring case; names and
+    report to some of the kept tables; one that isn't kept raises ``ValueError``. Columns match ignoring case; names and
     comments come from the metastore.
     """
     spark = meta.tbls.sparkSession
     names = kept_table_names(meta, database)
     if tables is not None:
-        wanted = set(tables)
-        names = [n for n in names if n in wanted]
-    counts, width = _profiles(spark, source, names)
-    if counts is None:
+        unknown = sorted(set(tables) - set(names))
+        if unknown:
+            raise ValueError(f"not among the kept tables of {database}: {', '.join(unknown)}")
+        names = sorted(set(tables))
+    if not names:
         return spark.createDataFrame([], _COUNTS_SCHEMA)
     dictionary = data_dictionary(meta, database, ordered=False)
     if tables is not None:
         dictionary = dictionary.where(F.col("table_name").isin(list(names)))
-    d = dictionary.alias("d")
-    p = broadcast_bounded(counts, width).alias("p")
+    counts = union_all([column_counts(source.load(name)).withColumn("table_name", F.lit(name)) for name in names])
+    d, p = dictionary.alias("d"), counts.alias("p")
     joined = d.join(
         p,
         (F.col("d.table_name") == F.col("p.table_name"))
@@ -262,7 +229,7 @@ def schema_drift_check(meta: Metastore, source, database: str) -> DataFrame:
     names = kept_table_names(meta, database)
     data_rows = [(name, c) for name in names for c in source.load(name).columns]
     data = spark.createDataFrame(data_rows, "table_name string, column_name string")
-    r, d = registered.alias("r"), broadcast_bounded(data, len(data_rows)).alias("d")
+    r, d = registered.alias("r"), data.alias("d")
     joined = r.join(
         d,
         (F.col("r.table_name") == F.col("d.table_name"))
@@ -347,11 +314,6 @@ def column_profile(df: DataFrame, exclude: Sequence[str] = ("pt",)) -> DataFrame
     return profile(df, exclude=exclude, style="rounded")
 
 
-def empty_report(spark: SparkSession, style: str = "raw") -> DataFrame:
-    schema = _COUNTS_SCHEMA.add("saturation", T.StringType())
-    return spark.createDataFrame([], schema)
-
-
 # Reference SQL (DuckDB dialect; input tables registered as views by name).
 # Each statement restates what one job returns; the tests compare the job with it.
 

@@ -205,14 +205,11 @@ def test_metastore_audits(spark):
     assert catalog["no_sd"].column_count == 0
 
 
-def test_staged_batches_give_the_same_report(spark, scratch, monkeypatch):
+def test_report_of_an_unknown_table_fails(spark, scratch):
     meta = small_metastore(spark)
     write_tables(spark, scratch)
-    source = FolderTables(spark, scratch)
-    whole = sorted(tuple(r) for r in reports.fill_rate_rows(meta, source, "shop").collect())
-    monkeypatch.setattr(reports, "TABLES_PER_PLAN", 1)
-    staged = sorted(tuple(r) for r in reports.fill_rate_rows(meta, source, "shop").collect())
-    assert staged == whole
+    with pytest.raises(ValueError, match="no_such_table"):
+        reports.table_report_rows(meta, FolderTables(spark, scratch), "shop", "no_such_table")
 
 
 def test_row_count_drift(spark, scratch):
