@@ -6,12 +6,14 @@ aggregate is written as four methods (``initialize``, ``update``, ``merge``,
 
 1. ``mapInArrow`` folds every partition into one state row per key
    (``initialize`` + ``update``), like Spark's own partial aggregation;
-2. the state rows are shuffled by key and ``applyInArrow`` folds them with
-   ``merge`` before ``evaluate``.
-
-Only state rows cross the shuffle, at most one per key and input partition, so
-a key holding a third of all rows still costs one small group in phase 2 and
-the result does not depend on how the input is partitioned. Values reach
+2. the state rows are shuffled and sorted by key, and one pass over each
+   partition folds them with ``merge`` before ``evaluate``.
+
+A task of the first phase holds at most about ``HELD_STATES`` states: it sends
+them on when there are more and starts afresh, so a key can have several states.
+A task of the second phase holds one state. A key with a third of all rows thus
+costs a few state rows, and the result does not depend on how the input is
+partitioned. Values reach
 ``update`` as ``pyarrow.Array`` so NULL and NaN stay distinct.
 
 :func:`register_aggregator` also makes the aggregate callable by name in SQL,
@@ -21,6 +23,7 @@ as an Arrow grouped-aggregate UDF (that form runs in one phase).
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -30,6 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Partial states that a task holds before it sends them to the merge.
+HELD_STATES = 200_000
+
+
 class Aggregator:
     """Base class of a mergeable aggregate over one column.
 
@@ -131,6 +138,12 @@ def aggregate(
         [pa.field(f.name, _arrow_type(f.dataType)) for f in partial_schema.fields]
     )
 
+    def state_batch(states: dict[tuple, tuple]) -> pa.RecordBatch:
+        cols = zip(*[k + s for k, s in states.items()])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(c), field.type) for c, field in zip(cols, arrow_partial)], schema=arrow_partial
+        )
+
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states: dict[tuple, tuple] = {}
         for batch in batches:
@@ -153,23 +166,22 @@ def aggregate(
                 if state is None:
                     state = agg.initialize()
                 states[key] = agg.update(state, values.take(pa.array(idx, pa.int64())))
+            if len(states) > HELD_STATES:
+                yield state_batch(states)
+                states = {}
         if states:
-            cols = list(zip(*[k + s for k, s in states.items()]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), arrow_partial.field(i).type) for i, c in enumerate(cols)],
-                schema=arrow_partial,
-            )
+            yield state_batch(states)
 
     def vector_partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: list[pa.Table] = []
         pending_rows = 0
 
-        def combine(tables: list[pa.Table]) -> pa.Table:
+        def combine(tables: list[pa.Table]) -> list[pa.RecordBatch]:
             merged = pa.concat_tables(tables)
             out = merged.group_by(keys, use_threads=False).aggregate(
                 [_hash_aggregation(name, fn) for name, fn in zip(state_names, agg.merge_functions)]
             )
-            return _named(out, keys, state_names, agg.merge_functions)
+            return _named(out, keys, state_names, agg.merge_functions).cast(arrow_partial).to_batches()
 
         for batch in batches:
             if batch.num_rows == 0:
@@ -180,13 +192,11 @@ def aggregate(
             part = _named(part, keys, state_names, agg.update_functions, source_name="__value")
             pending.append(part)
             pending_rows += part.num_rows
-            if pending_rows > 200_000:
-                pending = [combine(pending)]
-                pending_rows = pending[0].num_rows
+            if pending_rows > HELD_STATES:
+                yield from combine(pending)
+                pending, pending_rows = [], 0
         if pending:
-            result = combine(pending) if len(pending) > 1 else pending[0]
-            result = result.select([*keys, *state_names]).cast(arrow_partial)
-            yield from result.to_batches()
+            yield from combine(pending)
 
     vectorised = bool(keys) and agg.update_functions is not None and agg.merge_functions is not None
     partial_states = source.mapInArrow(vector_partial if vectorised else partial, partial_schema)
@@ -195,23 +205,36 @@ def aggregate(
     out_schema = T.StructType(key_fields + [result_field])
     arrow_out = pa.schema([pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields])
 
-    def final(table: pa.Table) -> pa.Table:
-        state = None
-        for row in zip(*[table.column(n).to_pylist() for n in state_names]):
-            state = tuple(row) if state is None else agg.merge(state, tuple(row))
-        if state is None:
-            state = agg.initialize()
-        key_row = [table.column(k)[0].as_py() for k in keys]
-        arrays = [pa.array([v], arrow_out.field(i).type) for i, v in enumerate(key_row)]
-        arrays.append(pa.array([agg.evaluate(state)], arrow_out.field(len(keys)).type))
-        return pa.Table.from_arrays(arrays, schema=arrow_out)
-
-    if not keys:
-        # One global group: merge all partial states in one small task.
-        return partial_states.withColumn("__all", F.lit(0)).groupBy("__all").applyInArrow(
-            lambda t: final(t.drop(["__all"])), out_schema
-        )
-    return partial_states.groupBy(*keys).applyInArrow(final, out_schema)
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        key, state = None, None
+        for batch in batches:
+            for row in zip(*[column.to_pylist() for column in batch.columns]):
+                row_key, row_state = row[: len(keys)], row[len(keys) :]
+                if state is not None and _same_key(key, row_key):
+                    state = agg.merge(state, row_state)
+                    continue
+                if state is not None:
+                    yield (*key, agg.evaluate(state))
+                key, state = row_key, row_state
+        if state is not None:
+            yield (*key, agg.evaluate(state))
+
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = merged(batches)
+        while rows := list(islice(results, 10_000)):
+            arrays = [pa.array(list(c), field.type) for c, field in zip(zip(*rows), arrow_out)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_out)
+
+    if keys:
+        together = partial_states.repartition(*keys).sortWithinPartitions(*keys)
+    else:
+        together = partial_states.repartition(1)
+    return together.mapInArrow(final, out_schema)
+
+
+def _same_key(left: tuple, right: tuple) -> bool:
+    """Whether two keys are one group; NaN equals itself there, as in ``GROUP BY``."""
+    return all(a == b or (a != a and b != b) for a, b in zip(left, right))
 
 
 def _hash_aggregation(column: str, fn: str) -> tuple:

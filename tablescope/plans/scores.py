@@ -32,11 +32,17 @@ def score_average(df: DataFrame, key: str = "name", value: str = "score") -> Dat
     return df.groupBy(key).agg(average(value).alias("avg_score"))
 
 
+class SteppedAverage(Average):
+    """The mean by the four methods alone, as an aggregate of a user's own runs."""
+
+    update_functions = merge_functions = None
+
+
 def custom_average(
     df: DataFrame, key: str = "subject", value: str = "score", agg: Aggregator | None = None
 ) -> DataFrame:
     """``(subject, avg_score)`` computed by a user-style mergeable aggregate."""
-    return aggregate(df, [key], value, agg or Average(), result_name="avg_score")
+    return aggregate(df, [key], value, agg or SteppedAverage(), result_name="avg_score")
 
 
 def name_score_summary(df: DataFrame, key: str = "name", value: str = "score") -> DataFrame:

@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tablescope.functions import udaf
 from tablescope.functions.registry import register_builtin_functions, register_table_function
 from tablescope.functions.udaf import Aggregator, Average, aggregate, register_aggregator
 from tablescope.plans import members, scores
@@ -226,3 +227,14 @@ def test_user_aggregate_property_partitioning_and_order(spark):
                 assert got[k] == pytest.approx(want, rel=1e-9, abs=1e-9)
 
     check()
+
+
+def test_full_state_buffers_are_merged(spark, monkeypatch):
+    """Tasks that send their states on early give the same averages; NaN keys are one group."""
+    monkeypatch.setattr(udaf, "HELD_STATES", 3)
+    rows = [(float(i % 7) if i % 7 else float("nan"), float(i)) for i in range(200)]
+    df = spark.createDataFrame([*rows, (None, 5.0)], "k double, v double").repartition(3)
+    want = {str(r.k): r.a for r in df.groupBy("k").agg(F.avg("v").alias("a")).collect()}
+    got = [(str(r.k), r.a) for r in udaf.aggregate(df, ["k"], "v", udaf.Average(), "a").collect()]
+    assert len(got) == len(want) == 8
+    assert dict(got) == pytest.approx(want)
