@@ -11,15 +11,13 @@ partition, not one per occurrence.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.text import split_tokens
-from tablescope.session import checkpoint_dir
 from tablescope.sources.files import first_column, read_if_exists
 from tablescope.sources.sinks import ensure_disjoint, write_format, write_text
 
@@ -114,72 +112,27 @@ def approx_distinct_words(df: DataFrame, column: str = "value", rsd: float = 0.0
     return tokens(df, column).agg(F.approx_count_distinct("word", rsd).alias("approx_distinct"))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition frequent-item summary with at most ``capacity`` counters.
-
-    Counts are exact within a batch, then the summary is cut back by
-    subtracting the (capacity+1)-th largest count from every counter. Each
-    estimate undercounts by at most ``n / (capacity + 1)`` for a partition of
-    ``n`` tokens. The last row of a partition carries ``n`` with a NULL word.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            summary = summary.add(batch["word"].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > 4 * capacity:
-                summary = _cut(summary, capacity)
-        summary = _cut(summary, capacity)
-        yield pd.DataFrame(
-            {
-                "word": list(summary.index) + [None],
-                "estimate": list(summary.values) + [0],
-                "tokens": [0] * len(summary) + [seen],
-            }
-        )
-
-    return run
-
-
-def _cut(summary: pd.Series, capacity: int) -> pd.Series:
-    if len(summary) <= capacity:
-        return summary
-    floor = summary.nlargest(capacity + 1).iloc[-1]
-    reduced = summary - floor
-    return reduced[reduced > 0]
-
-
 def approx_frequent_words(
     df: DataFrame,
     column: str = "value",
     support: float = 0.01,
     error: float = 0.001,
 ) -> DataFrame:
-    """Words making up at least ``support`` of all tokens, with estimated counts.
-
-    Each partition keeps a Misra-Gries summary of ``1/error`` counters, so only
-    that many rows per partition reach the shuffle, and summed estimates
-    undercount by at most ``error * N``. Every word with ``support * N``
-    occurrences is reported; none below ``(support - error) * N`` is. The
-    summaries are checkpointed so that ``N`` and the candidates come from one
-    scan.
+    """Words making up at least ``support`` of all ``N`` tokens, with estimated counts.
+
+    One aggregate holds a frequent-items sketch and ``N``, so the lines are scanned once
+    and a partition sends on a sketch of fixed size. Estimates are off by at most
+    ``error * N``. Every word with ``support * N`` occurrences is reported; none below
+    ``(support - 2 * error) * N`` is.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    capacity = int(round(1 / error))
-    summaries = tokens(df, column).mapInPandas(
-        _misra_gries(capacity), "word string, estimate long, tokens long"
-    ).checkpoint(eager=True)
-    total = summaries.agg(F.sum("tokens")).collect()[0][0] or 0
-    threshold = (support - error) * total
+    # No more words than this can be as frequent; the sketch errs by 3.5 / its size.
+    most, size = ceil(1 / (support - error)), ceil(3.5 / error)
+    sketch = F.expr(f"approx_top_k(word, {most}, {max(most, size)})")
+    found = tokens(df, column).agg(sketch.alias("top"), F.count(F.lit(1)).alias("n"))
     return (
-        summaries.where(F.col("word").isNotNull())
-        .groupBy("word")
-        .agg(F.sum("estimate").alias("approx_count"))
-        .where(F.col("approx_count") >= F.lit(threshold))
-        .where(F.lit(total) > 0)
+        found.select(F.explode("top").alias("top"), "n")
+        .where(F.col("top.count") >= F.lit(support - error) * F.col("n"))
+        .select(F.col("top.item").alias("word"), F.col("top.count").alias("approx_count"))
     )
 
 
