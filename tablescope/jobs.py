@@ -8,7 +8,7 @@ wrote where it writes something.
 
 Submit a job from the command line::
 
-    spark-submit -m tablescope.jobs fill_rate_report /data/warehouse --database ods_member
+    spark-submit --py-files tablescope.zip tablescope/jobs.py fill_rate_report /data/warehouse --database ods_member
     python -m tablescope.jobs table_report /data/warehouse --database ods_member --table member_profile
 """
 
