@@ -28,15 +28,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    return docs.join(similar_groups(docs).where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """One document of each group of near-duplicates: the one with the smallest id, and one row of it."""
+    kept = docs.join(similar_groups(docs).where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    return kept.withColumn("_version", F.xxhash64("text")).dropDuplicates(["doc_id", "_version"]).drop("_version")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand in earlier ones; those left without a word go."""
-    cut = remove_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words").select("doc_id", F.col("text").alias("_text"))
-    kept = docs.drop("text", "n_chars").join(cut, "doc_id").withColumn("text", F.col("_text")).withColumn("n_chars", F.length("_text").cast("long"))
-    return kept.select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cut = remove_repeated_passages(docs, keep=others).where("n_removed = 0 or n_removed < n_words")
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

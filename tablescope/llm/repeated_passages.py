@@ -12,12 +12,13 @@ so that no bucket gathers a large share of the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tablescope.llm.text import gram_hashes, span_hashes, text_slices, words_of
 from tablescope.session import checkpoint_dir
@@ -28,6 +29,9 @@ GRAM = 5
 COMMON = 5_000
 #: So many windows that travel alone are merged at a time in a task.
 HELD_WINDOWS = 100_000
+#: A document, and a place in it. ``version`` tells different texts of one ``doc_id`` apart.
+DOCUMENT = ["doc_id", "version"]
+PLACE = [*DOCUMENT, "start"]
 
 
 def _runs(first: np.ndarray, grams: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -69,12 +73,16 @@ def _first_places(strings: DataFrame, window: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
-        last = None
+        last = place = None
         for batch in batches:
-            repeats = []
-            for bucket, words in zip(batch.column("bucket").to_pylist(), batch.column("words").to_pylist()):
+            repeats, new = [], []
+            for row, (bucket, words, *at) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("bucket", "words", *PLACE)))):
                 if bucket != last:
-                    seen, last = set(), bucket
+                    seen, last, place = set(), bucket, None
+                if at == place:  # the same place of a repeated row
+                    continue
+                place = at
+                new.append(row)
                 cuts, at = [-1], words.find(b" ")
                 while at >= 0:
                     cuts.append(at)
@@ -88,48 +96,54 @@ def _first_places(strings: DataFrame, window: int) -> DataFrame:
                     else:
                         seen.add(one)
                 repeats.append(bytes(flags))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("start"), pa.array(repeats, pa.binary())], ["doc_id", "start", "repeats"])
+            first = batch.select(PLACE).take(pa.array(new, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*(first.column(c) for c in PLACE), pa.array(repeats, pa.binary())], [*PLACE, "repeats"])
 
-    ordered = strings.repartition("bucket").sortWithinPartitions("bucket", "doc_id", "start")
-    return ordered.mapInArrow(run, "doc_id long, start int, repeats binary")
+    ordered = strings.repartition("bucket").sortWithinPartitions("bucket", *PLACE)
+    return ordered.mapInArrow(run, "doc_id long, version long, start int, repeats binary")
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, keep: Sequence[str] = ()) -> DataFrame:
     """Cut every word that lies in a window whose words also start earlier.
 
     Earlier means a smaller ``doc_id``, or the same document and an earlier
-    word; windows are judged on the texts as given. Returns ``doc_id``,
-    ``n_words``, ``n_removed``, ``text`` (what is left, with its white space;
-    unchanged where nothing is cut) and ``kept_words`` (the words left, joined by
-    one space). Null and empty texts have no words; texts shorter than a window
-    lose none. ``doc_id`` must be unique. Other columns are ignored.
+    word; windows are judged on the texts as given. Returns for each row ``doc_id``,
+    the columns ``keep``, ``n_words``, ``n_removed``, ``text`` (what is left, with its
+    white space; unchanged where nothing is cut) and ``kept_words`` (the words left,
+    joined by one space). Null and empty texts have no words; texts shorter than a
+    window lose none. Rows equal in ``doc_id`` and text are one document and lose the
+    same words, none of them to each other; different texts of one ``doc_id`` are
+    documents of their own, in a fixed order. Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    # Where every id stands once, a constant will do, which takes no room in the shuffles.
+    unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    docs = docs.select("doc_id", (F.lit(0).cast("long") if unique else F.xxhash64("text")).alias("version"), F.struct("doc_id", *keep).alias("row"), "text")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for low, high, data, offsets in text_slices(batch.column("text")):
                 words = words_of(data, offsets)
                 row, start, windows, smallest, places = _runs(words.first, gram_hashes(words.hash, GRAM), window)
+                document = [batch.column(c).slice(low, high - low).take(pa.array(row)) for c in DOCUMENT]
                 content = span_hashes(words.hash, words.first[row] + start, windows + window - 1).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(smallest, pa.int64()), pa.array(content), pa.array(ids[low:high][row], pa.int64()), pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(places.astype(np.int32))],
-                    ["smallest", "content", "doc_id", "start", "windows", "places"],
+                    [pa.array(smallest, pa.int64()), pa.array(content), *document, pa.array(start.astype(np.int32)), pa.array(windows.astype(np.int32)), pa.array(places.astype(np.int32))],
+                    ["smallest", "content", *PLACE, "windows", "places"],
                 )
 
-    runs = docs.mapInArrow(find, "smallest long, content long, doc_id long, start int, windows int, places int")
+    runs = docs.select(*DOCUMENT, "text").mapInArrow(find, "smallest long, content long, doc_id long, version long, start int, windows int, places int")
     often = runs.groupBy("smallest").agg(F.sum("places").alias("n")).where("n > 1").select("smallest", (F.col("n") > COMMON).alias("alone"))
     suspects = runs.drop("places").join(often, "smallest").checkpoint()
-    strings = suspects.groupBy("smallest", "content", "windows", "alone").agg(F.min(F.struct("doc_id", "start")).alias("at"))
-    to_pack = strings.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.start", "windows", "smallest", "alone")).alias("strings"))
+    strings = suspects.groupBy("smallest", "content", "windows", "alone").agg(F.min(F.struct(*PLACE)).alias("at"))
+    to_pack = strings.groupBy("at.doc_id", "at.version").agg(F.collect_list(F.struct("at.start", "windows", "smallest", "alone")).alias("strings"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alone_at: dict[bytes, tuple[int, int, int]] = {}
+        alone_at: dict[bytes, tuple[int, int, int, int]] = {}
+        last = None
 
         def rows(out: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["bucket", "doc_id", "start", "words"])
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))], ["bucket", *PLACE, "words"])
 
         for batch in batches:
             each = batch.column("strings")
@@ -141,30 +155,33 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                 for row in range(low, high):
                     if not each[row].is_valid:
                         continue
-                    first, doc_id = int(words.first[row - low]), batch.column("doc_id")[row].as_py()
+                    first, document = int(words.first[row - low]), tuple(batch.column(c)[row].as_py() for c in DOCUMENT)
+                    if document == last:  # a repeated row, mostly next to its like after the join
+                        continue
+                    last = document
                     strings = each[row].values
                     for start, windows, smallest, alone in zip(*(strings.field(k).to_pylist() for k in range(4))):
                         begin = first + start
                         if not alone:
                             part = slice(begin, begin + windows + window - 1)
-                            out.append((smallest, doc_id, start, _packed(data, words.start[part], words.end[part])))
+                            out.append((smallest, *document, start, _packed(data, words.start[part], words.end[part])))
                             continue
                         own = gram_hashes(words.hash[begin : begin + windows + window - 1], window).view(np.int64).tolist()
                         for k in range(windows):
                             part = slice(begin + k, begin + k + window)
-                            at, packed = (doc_id, start + k, own[k]), _packed(data, words.start[part], words.end[part])
+                            at, packed = (*document, start + k, own[k]), _packed(data, words.start[part], words.end[part])
                             alone_at[packed] = min(at, alone_at.get(packed, at))
                     if len(alone_at) >= HELD_WINDOWS:
-                        out += [(own, doc_id, start, packed) for packed, (doc_id, start, own) in alone_at.items()]
+                        out += [(own, *place, packed) for packed, (*place, own) in alone_at.items()]
                         alone_at.clear()
                 if out:
                     yield rows(out)
         if alone_at:
-            yield rows([(own, doc_id, start, packed) for packed, (doc_id, start, own) in alone_at.items()])
+            yield rows([(own, *place, packed) for packed, (*place, own) in alone_at.items()])
 
     # Both joins keep every document, so that Spark deals out the texts only once.
-    packed = docs.join(to_pack, "doc_id", "left").mapInArrow(pack, "bucket long, doc_id long, start int, words binary")
-    first = _first_places(packed, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "repeats")).alias("first"))
+    packed = docs.join(to_pack, DOCUMENT, "left").mapInArrow(pack, "bucket long, doc_id long, version long, start int, words binary")
+    first = _first_places(packed, window).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "repeats")).alias("first"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,12 +199,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
                     texts.append(text)
                     kept.append(b" ".join(text.split()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(kept, pa.binary()).cast(pa.string())],
-                ["doc_id", "n_words", "n_removed", "text", "kept_words"],
+                [batch.column("row"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(kept, pa.binary()).cast(pa.string())],
+                ["row", "n_words", "n_removed", "text", "kept_words"],
             )
 
-    found = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "alone")).alias("runs")).join(first, "doc_id", "left")
-    return docs.join(found, "doc_id", "left").mapInArrow(cut, "doc_id long, n_words long, n_removed long, text string, kept_words string")
+    # Repeated rows bring the same runs; a set holds them once.
+    found = suspects.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "windows", "alone")).alias("runs")).join(first, DOCUMENT, "left")
+    schema = StructType([docs.schema["row"]]).add("n_words", LongType()).add("n_removed", LongType()).add("text", StringType()).add("kept_words", StringType())
+    return docs.join(found, DOCUMENT, "left").mapInArrow(cut, schema).select("row.*", "n_words", "n_removed", "text", "kept_words")
 
 
 def _covered(runs: list[dict] | None, first: list[dict] | None, n_words: int, window: int) -> np.ndarray | None:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablescope.llm import repeated_passages, shingle_join
 from tablescope.llm.chat import format_conversations, read_back, text_content
 from tablescope.llm.components import connected_components
@@ -71,6 +72,21 @@ def test_repeated_passages(docs, texts, monkeypatch, common):
     assert all(r.text == (texts[r.doc_id] or "") for r in got if not r.n_removed)
 
 
+@pytest.mark.parametrize("common", [5_000, 2])
+def test_repeated_rows_keep_their_text(spark, monkeypatch, common):
+    monkeypatch.setattr(repeated_passages, "COMMON", common)
+    long, other, short = (" ".join(f"{c}{k}" for k in range(n)) for c, n in (("a", 50), ("b", 30), ("c", 5)))
+    # Document 3 stands twice, and its id also has another text; document 4 ends with the text of document 3.
+    rows = [(3, long, "x", 0), (3, long, "x", 0), (3, other, "y", 0), (4, f"{short} {long}", "z", 0), (5, short, "x", 0), (5, short, "x", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, runs string, n_chars long").repartition(4)
+    got = repeated_passages.remove_repeated_passages(docs, keep=["runs"]).select("doc_id", "runs", "n_removed", "kept_words").collect()
+    assert sorted(map(tuple, got)) == [(3, "x", 0, long), (3, "x", 0, long), (3, "y", 0, other), (4, "z", 50, short), (5, "x", 0, short), (5, "x", 0, short)]
+    cut = corpus_pipeline.cut_repeats(spark, docs, "")
+    assert sorted(map(tuple, cut.collect())) == sorted((d, t, r, len(t)) for d, t, r in [(3, long, "x"), (3, long, "x"), (3, other, "y"), (4, f"{short} ", "z"), (5, short, "x"), (5, short, "x")])
+    distinct = corpus_pipeline.keep_distinct(spark, docs.where("doc_id <> 4"), "")
+    assert sorted(map(tuple, distinct.collect())) == [(3, long, "x", 0), (3, other, "y", 0), (5, short, "x", 0)]
+
+
 @pytest.mark.parametrize("tile", [1_000_000, 500])
 def test_similar_groups(docs, texts, monkeypatch, tile):
     monkeypatch.setattr(shingle_join, "TILE_SHINGLES", tile)
