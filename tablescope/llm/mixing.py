@@ -59,16 +59,20 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], budget_share: float, epo
     """Rows of ``docs`` chosen so that their tokens follow the weights, with ``epoch`` (from 1).
 
     ``docs`` has the columns ``levels``, outermost first, ``doc_id`` and ``n_tokens``;
-    null levels are a group of their own and null counts are 0. The budget is
+    null levels are a group of their own and null counts are 0. Rows without ``doc_id``
+    are documents like others, told apart by all their columns. The budget is
     ``budget_share`` of all tokens. ``weights`` gives each level's values a weight, by
     default 1; weight 0 leaves a branch out. A document is taken if the tokens
     before it, in its leaf's seeded order, are less than the leaf's budget, so a leaf
-    exceeds it by less than one document. The choice depends on the seed and ids alone.
+    exceeds it by less than one document. The choice depends on the seed and ids alone, or
+    on the whole row where the id is null.
     All columns are returned.
     """
     levels = list(levels)
     columns = docs.columns
-    placed = docs.withColumn("_tokens", F.coalesce("n_tokens", F.lit(0)).cast("long")).withColumn("_order", F.xxhash64(F.lit(seed), "doc_id"))
+    whole = F.xxhash64(F.lit(seed), F.to_json(F.struct(*columns)))
+    docs = docs.withColumn("_order", F.when(F.col("doc_id").isNull(), whole).otherwise(F.xxhash64(F.lit(seed), "doc_id")))
+    placed = docs.withColumn("_tokens", F.coalesce("n_tokens", F.lit(0)).cast("long"))
     placed = placed.withColumn("_part", F.pmod(F.shiftright("_order", 48), F.lit(PARTS)).cast("int"))
     light = placed.select(*levels, "doc_id", "_tokens", "_order", "_part")
     parts = light.groupBy(*levels, "_part").agg(F.sum("_tokens").alias("tokens"))
@@ -89,5 +93,5 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], budget_share: float, epo
     begun = same(light.withColumn("_before", F.coalesce(F.sum("_tokens").over(inside), F.lit(0))), plan, [*levels, "_part"], ["_start", "_total", "given"])
     # In epoch e, the leaf has given e - 1 times its total before it starts anew.
     times = F.greatest(F.lit(0), F.least(F.lit(epochs), F.ceil((F.col("given") - F.col("_start") - F.col("_before")) / F.greatest("_total", F.lit(1))))).cast("int")
-    chosen = begun.select("doc_id", times.alias("_times")).where("_times > 0").dropDuplicates(["doc_id"])
-    return docs.join(chosen, "doc_id").select(*columns, F.explode(F.sequence(F.lit(1), "_times")).alias("epoch"))
+    chosen = begun.select("doc_id", "_order", times.alias("_times")).where("_times > 0").dropDuplicates(["doc_id", "_order"])
+    return same(docs, chosen, ["doc_id", "_order"], ["_times"]).select(*columns, F.explode(F.sequence(F.lit(1), "_times")).alias("epoch"))

@@ -113,12 +113,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, keep: Sequen
     joined by one space). Null and empty texts have no words; texts shorter than a
     window lose none. Rows equal in ``doc_id`` and text are one document and lose the
     same words, none of them to each other; different texts of one ``doc_id`` are
-    documents of their own, in a fixed order. Other columns are ignored.
+    documents of their own, in a fixed order. Rows without ``doc_id`` stay and count
+    as the last ones. Other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
+    docs = docs.select(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), F.struct("doc_id", *keep).alias("row"), "text")
     # Where every id stands once, a constant will do, which takes no room in the shuffles.
     unique = docs.groupBy("doc_id").count().where("count > 1").isEmpty()
-    docs = docs.select("doc_id", (F.lit(0).cast("long") if unique else F.xxhash64("text")).alias("version"), F.struct("doc_id", *keep).alias("row"), "text")
+    docs = docs.select("doc_id", (F.lit(0).cast("long") if unique else F.xxhash64("text")).alias("version"), "row", "text")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -87,6 +87,13 @@ def test_repeated_rows_keep_their_text(spark, monkeypatch, common):
     assert sorted(map(tuple, distinct.collect())) == [(3, long, "x", 0), (3, other, "y", 0), (5, short, "x", 0)]
 
 
+def test_passages_of_rows_without_id(spark):
+    long, other = (" ".join(f"{c}{k}" for k in range(30)) for c in "ab")
+    docs = spark.createDataFrame([(None, long), (None, other), (None, "c"), (7, long)], "doc_id long, text string")
+    got = repeated_passages.remove_repeated_passages(docs).select("doc_id", "n_removed", "kept_words").collect()
+    assert {tuple(r) for r in got} == {(None, 30, ""), (None, 0, other), (None, 0, "c"), (7, 0, long)} and len(got) == 4
+
+
 @pytest.mark.parametrize("tile", [1_000_000, 500])
 def test_similar_groups(docs, texts, monkeypatch, tile):
     monkeypatch.setattr(shingle_join, "TILE_SHINGLES", tile)
@@ -188,6 +195,14 @@ def test_shortages_go_to_siblings_first(spark):
     assert {(r.lang, r["source"]): r["count"] for r in got} == {("a", "s"): 2, ("a", "t"): 13, ("b", "t"): 15}
 
 
+def test_mix_takes_rows_without_id(spark):
+    rows = [(None if k % 2 else k, "a", f"t{k}", 10) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, n_tokens long")
+    assert {r.text for r in mix_sources(docs, ["lang"], 1.0).collect()} == {r[2] for r in rows}
+    half = [r.text for r in mix_sources(docs, ["lang"], 0.5).collect()]
+    assert len(half) == len(set(half)) == 30
+
+
 def test_classifiers_on_unseen_documents(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(3, 9))) for _ in range(3000)]
