@@ -39,10 +39,13 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], budget: float, epochs
     def weight(level: str) -> Column:
         return F.coalesce(known[level][F.coalesce(level, F.lit(""))], F.lit(1.0)).cast("double") if level in known else F.lit(1.0)
 
+    # What a left-out leaf holds must not count for the branches above it.
+    for level in levels:
+        leaves = leaves.where(weight(level) > 0)
     above = None
     for depth in range(1, len(levels) + 1):
         own, parent = list(levels[:depth]), list(levels[: depth - 1])
-        nodes = leaves.groupBy(*own).agg((F.sum("tokens") * epochs).cast("double").alias("capacity")).withColumn("weight", weight(own[-1])).where("weight > 0")
+        nodes = leaves.groupBy(*own).agg((F.sum("tokens") * epochs).cast("double").alias("capacity")).withColumn("weight", weight(own[-1]))
         if above is None:
             nodes = nodes.withColumn("budget", F.lit(float(budget)))
         else:

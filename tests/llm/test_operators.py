@@ -195,6 +195,13 @@ def test_shortages_go_to_siblings_first(spark):
     assert {(r.lang, r["source"]): r["count"] for r in got} == {("a", "s"): 2, ("a", "t"): 13, ("b", "t"): 15}
 
 
+def test_left_out_leaves_give_their_share_to_others(spark):
+    rows = [(k, "a" if k < 22 else "b", "s" if k < 20 else "t", 10) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, n_tokens long")
+    got = mix_sources(docs, ["lang", "source"], 0.5, weights={"source": {"s": 0.0}}).groupBy("lang", "source").count().collect()
+    assert {(r.lang, r["source"]): r["count"] for r in got} == {("a", "t"): 2, ("b", "t"): 28}
+
+
 def test_mix_takes_rows_without_id(spark):
     rows = [(None if k % 2 else k, "a", f"t{k}", 10) for k in range(60)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string, n_tokens long")
