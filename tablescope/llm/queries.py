@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescope.llm.byte_bpe import decode_ids, encode_texts
+from tablescope.llm.filter_audit import audit_filters
 from tablescope.llm.labels import held_out
 from tablescope.llm.mixing import mix_sources
 from tablescope.llm.packing import pack_documents
@@ -13,7 +17,9 @@ from tablescope.llm.repeated_passages import remove_repeated_passages
 from tablescope.llm.shingle_join import similar_groups
 from tablescope.llm.token_counts import prefix_token_counts
 from tablescope.llm.toxicity import toxicity_scores
+from tablescope.llm.vector_codes import compress_vectors, with_group_total
 from tablescope.llm.vector_search import search
+from tablescope.session import checkpoint_dir
 
 #: Tokens that a training sequence can hold, for ``token_counts``.
 SEQUENCE_TOKENS = 1024
@@ -75,3 +81,24 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a training mix, as often as they are to be read."""
     docs = with_domain(_table(spark, folder, "documents"))
     return mix_sources(docs, ["domain", "lang", "source"], MIX_SHARE, MIX_EPOCHS, MIX_WEIGHTS)
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's token ids and of what they decode to."""
+    return decode_ids(encode_texts(_table(spark, folder, "documents"))).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256")
+    )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code, its error, and the error of all vectors of its label."""
+    checkpoint_dir(spark)
+    codes, books = compress_vectors(_table(spark, folder, "embeddings"), keep=["label"])
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    summed = with_group_total(codes.checkpoint(), "label", "error", "label_error")
+    return summed.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from every source, for each order of them."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
