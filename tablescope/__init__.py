@@ -14,4 +14,4 @@ The package is organised by role:
   command line for submitting them.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -1,7 +1,9 @@
-"""``python -m tablescope <job> <data_dir> ...``: run one job (see ``tablescope.jobs``)."""
+"""``python -m tablescope``: run a command (``tablescope.commands``) or a job over a data folder (``tablescope.jobs``)."""
 
 import sys
 
-from tablescope.jobs import main
+from tablescope import commands, jobs
 
-sys.exit(main())
+if len(sys.argv) > 1 and sys.argv[1] in commands.COMMANDS:
+    sys.exit(commands.main(sys.argv[1:]))
+sys.exit(jobs.main())

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.registry import register_builtin_functions, register_table_function, register_upper
 from tablescope.functions.udaf import Average, register_aggregator
-from tablescope.plans import members, metastore, people, reports, scores, words
-from tablescope.plans.gate import wait_until_ready
+from tablescope.plans import columns, members, metastore, people, people_loads, reports, scores, warehouse, words
+from tablescope.plans.gate import wait_for_tables, wait_until_ready
 from tablescope.session import fresh_dir, job_dir, work_dir
 from tablescope.sources.catalog import save_table
 from tablescope.sources.tables import CatalogTables, FolderTables
@@ -32,6 +32,8 @@ from tablescope.streaming.core import table_stream
 
 DEFAULT_DATABASE = "ods_member"
 DICTIONARY_DATABASE = "dw_core"
+#: Tables that the jobs of the default database read, with the rows that each needs at least.
+SOURCE_TABLES = dict.fromkeys(("member_profile", "score_rows", "word_lines", "person_lines", "person_json", "member_tags_wide"), 3)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -174,6 +176,31 @@ def fill_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fill_rate_by_day(_table(spark, data_dir, "member_profile"))
 
 
+def fill_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each database's latest archived fill rates against those of the run before."""
+    return warehouse.fill_rate_change(_table(spark, data_dir, "report_runs"))
+
+
+def _kept_tables(spark: SparkSession, data_dir: str, database: str) -> dict[str, DataFrame]:
+    source = FolderTables(spark, data_dir)
+    return {name: source.load(name) for name in reports.kept_table_names(metastore.Metastore.from_source(source), database)}
+
+
+def join_candidates(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Columns of ``database`` whose values all occur in a column of another table."""
+    return columns.join_candidates(spark, _kept_tables(spark, data_dir, database))
+
+
+def numeric_column_summary(spark: SparkSession, data_dir: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Extremes, mean and exact quartiles of every numeric column of ``database``."""
+    return columns.numeric_column_summary(spark, _kept_tables(spark, data_dir, database))
+
+
+def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ``member_profile`` columns are missing together, and in how many rows."""
+    return columns.missing_patterns(_table(spark, data_dir, "member_profile"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of ``member_profile``: counts and rounded fill rate per column except ``pt``."""
     return reports.column_profile(_table(spark, data_dir, "member_profile"))
@@ -301,6 +328,11 @@ def readiness_gate(
     return wait_until_ready(lambda: _table(spark, data_dir, "score_rows"), min_rows, interval, timeout)
 
 
+def source_tables_gate(spark: SparkSession, data_dir: str, interval: float = 3.0, timeout: float = 600.0) -> DataFrame:
+    """Wait until all ``SOURCE_TABLES`` have their least row counts in the same round."""
+    return wait_for_tables(spark, FolderTables(spark, data_dir), SOURCE_TABLES, interval, timeout)
+
+
 # --- text and people -----------------------------------------------------------
 
 
@@ -353,6 +385,13 @@ def ingest_people_text(spark: SparkSession, data_dir: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(f"{target}/rows")
 
 
+def load_people_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load person files into a new ORC folder; return what each day added."""
+    base = fresh_dir(spark, "load_people_daily")
+    log = people_loads.load_new_files(_table(spark, data_dir, "person_lines"), f"{base}/rows", f"{base}/ledger")
+    return log.drop("load_no")
+
+
 def people_name_frequency(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
     """Load person files into a columnar folder, then count names from its first column."""
     target = job_dir(spark, "people_name_frequency", data_dir)
@@ -411,6 +450,13 @@ def streaming_score_average(spark: SparkSession, data_dir: str, every: str | Non
     return streams.stream_key_average(stream, result, checkpoint, "name", "score", every=every)
 
 
+def streaming_score_arrivals(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
+    """How many days late the scores of each day arrive, over ``score_rows`` read as a stream."""
+    result, checkpoint = _stream_dirs(spark, "streaming_score_arrivals", data_dir)
+    stream = table_stream(spark, data_dir, "score_rows", max_files_per_trigger=1)
+    return streams.stream_arrival_delays(stream, result, checkpoint, every=every)
+
+
 def streaming_fill_rate(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Running fill rate of every ``member_profile`` column read as a stream."""
     result, checkpoint = _stream_dirs(spark, "streaming_fill_rate", data_dir)

@@ -34,6 +34,7 @@ from tablescope.operators.profile import column_counts, profile
 from tablescope.operators.relational import cluster_sort, col, number_rows, union_all
 from tablescope.plans.metastore import Metastore, data_dictionary, tables_of
 from tablescope.sources.catalog import save_table
+from tablescope.sources.tables import MissingTableError
 
 # Report tables written by the database jobs.
 FILL_RATE_TABLE = "result_hive_meta_info"
@@ -66,12 +67,14 @@ def registered_counts(
     source,
     database: str,
     tables: Sequence[str] | None = None,
+    skip_missing: bool = False,
 ) -> DataFrame:
     """Row and non-NULL counts of every registered column present in the data.
 
     ``source`` maps a table name to its data (``sources.tables``); a kept
-    table without data raises ``MissingTableError``. ``tables`` limits the
-    report to some of the kept tables; one that isn't kept raises ``ValueError``. Columns match ignoring case; names and
+    table without data raises ``MissingTableError``, or with ``skip_missing`` is
+    left out. ``tables`` limits the report to some of the kept tables; one that
+    isn't kept raises ``ValueError``. Columns match ignoring case; names and
     comments come from the metastore.
     """
     spark = meta.tbls.sparkSession
@@ -81,12 +84,19 @@ def registered_counts(
         if unknown:
             raise ValueError(f"not among the kept tables of {database}: {', '.join(unknown)}")
         names = sorted(set(tables))
-    if not names:
+    held = {}
+    for name in names:
+        try:
+            held[name] = source.load(name)
+        except MissingTableError:
+            if not skip_missing:
+                raise
+    if not held:
         return spark.createDataFrame([], _COUNTS_SCHEMA)
     dictionary = data_dictionary(meta, database, ordered=False)
     if tables is not None:
         dictionary = dictionary.where(F.col("table_name").isin(list(names)))
-    counts = union_all([column_counts(source.load(name)).withColumn("table_name", F.lit(name)) for name in names])
+    counts = union_all([column_counts(df).withColumn("table_name", F.lit(name)) for name, df in held.items()])
     d, p = dictionary.alias("d"), counts.alias("p")
     joined = d.join(
         p,

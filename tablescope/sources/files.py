@@ -44,6 +44,16 @@ def is_missing_path_error(err: Exception) -> bool:
     return code == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)
 
 
+def read_if_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """Like :func:`read_if_exists`, but None also for a folder that a write without rows left behind."""
+    try:
+        return read_if_exists(spark, path, fmt)
+    except AnalysisException as err:
+        if "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def read_if_exists(spark: SparkSession, path: str, fmt: str) -> DataFrame | None:
     """Read ``path`` in ``fmt``, or return None when the path does not exist.
 

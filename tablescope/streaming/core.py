@@ -37,27 +37,18 @@ def file_stream(
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The Parquet files of ``table`` in ``folder`` as a stream, later arrivals included.
 
-    A table is a file ``<table>.parquet``, further files whose names begin with the
-    table's, or a folder of part files.
+    A table is a folder ``<table>`` or ``<table>.parquet``, or a file of the latter name; further files
+    may be numbered, ``<table>_2.parquet``. Tables whose names only begin alike are left alone.
     """
-    return file_stream(spark, f"{folder.rstrip('/')}/{table}*.parquet", max_files_per_trigger=max_files_per_trigger)
-
-
-def replace_table(path: str, fmt: str = "parquet", prepare: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function that rewrites the result at ``path`` each batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = prepare(batch) if prepare else batch
-        out.write.mode("overwrite").format(fmt).save(path)
-
-    return write
+    names = ",".join((table, f"{table}.parquet", f"{table}_[0-9]*.parquet"))
+    return file_stream(spark, f"{folder.rstrip('/')}/{{{names}}}", max_files_per_trigger=max_files_per_trigger)
 
 
 def run(
     stream: DataFrame,
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "complete",
+    output_mode: str = "update",
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
@@ -79,7 +70,7 @@ def run(
 
 
 def run_to_end(
-    stream: DataFrame, checkpoint: str, on_batch, output_mode: str = "complete", every: str | None = None
+    stream: DataFrame, checkpoint: str, on_batch, output_mode: str = "update", every: str | None = None
 ) -> None:
     """Run the stream and block until it ends; errors propagate.
 

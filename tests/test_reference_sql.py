@@ -5,12 +5,18 @@ import os
 import pytest
 
 from tablescope import jobs
-from tablescope.plans import gate, members, metastore, people, reports, scores, words
+from tablescope.plans import columns, gate, members, metastore, people, people_loads, reports, scores, warehouse, words
 from tablescope.streaming import jobs as streaming_jobs
 
 from tests.helpers import as_bag, duckdb_rows
 
 CASES = [
+    (jobs.join_candidates, columns.JOIN_CANDIDATES_SQL),
+    (jobs.numeric_column_summary, columns.NUMERIC_COLUMN_SUMMARY_SQL),
+    (jobs.missing_patterns, columns.MISSING_PATTERNS_SQL),
+    (jobs.fill_rate_change, warehouse.FILL_RATE_CHANGE_SQL),
+    (jobs.source_tables_gate, gate.SOURCE_TABLES_SQL),
+    (jobs.load_people_daily, people_loads.LOAD_PEOPLE_DAILY_SQL),
     (jobs.fill_rate_report, reports.FILL_RATE_REPORT_SQL),
     (jobs.null_report, reports.NULL_REPORT_SQL),
     (jobs.null_report_alpha, reports.NULL_REPORT_ALPHA_SQL),
@@ -53,6 +59,7 @@ CASES = [
     (jobs.streaming_name_counts, scores.NAME_COUNTS_SQL),
     (jobs.streaming_score_average, scores.SCORE_AVERAGE_SQL),
     (jobs.streaming_fill_rate, streaming_jobs.STREAM_FILL_RATE_SQL),
+    (jobs.streaming_score_arrivals, streaming_jobs.ARRIVAL_DELAYS_SQL),
     (jobs.validate_people_lines, people.VALIDATE_PEOPLE_LINES_SQL),
     (jobs.ingest_people_text, people.INGEST_PEOPLE_SQL),
     (jobs.streaming_ingest_people, people.INGEST_PEOPLE_SQL),

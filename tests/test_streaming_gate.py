@@ -2,6 +2,7 @@ import pytest
 
 from tablescope.plans.gate import NotReadyError, readiness, wait_until_ready
 from tablescope.streaming import jobs as streams
+from tablescope.streaming.changes import read_results
 
 
 def _write(spark, rows, schema, path):
@@ -117,7 +118,7 @@ def test_continuous_stream_picks_up_new_files(spark, scratch):
 
     def counts():
         try:
-            return {r.word: r["count"] for r in spark.read.parquet(result).collect()}
+            return {r.word: r["count"] for r in read_results(spark, result, ["word"]).collect()}
         except Exception:
             return {}
 
