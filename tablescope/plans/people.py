@@ -20,8 +20,10 @@ from tablescope.functions.percent import raw_percent
 from tablescope.functions.strings import to_upper
 from tablescope.functions.text import parse_name_age
 from tablescope.operators.profile import column_counts
+from tablescope.sources.files import read_text
 from tablescope.sources.sinks import write_format
 
+
 def validate_people_lines(lines: DataFrame, column: str = "value", keys=("file_name", "line_no")) -> DataFrame:
     """Every line with ``name, age`` for valid lines and an ``error`` for bad ones.
 
@@ -104,12 +106,13 @@ def ingest_people(
 def read_people_text(spark: SparkSession, path: str) -> DataFrame:
     """Text files under ``path`` as ``(value, file_name, line_no)``.
 
-    ``file_name`` comes from the file's metadata; ``line_no`` is NULL because
-    a text scan has no line index (validation does not need it).
+    ``file_name`` is the file's path, or where the folder is partitioned by ``file_name``
+    the name given there. ``line_no`` is NULL because a text scan has no line index
+    (validation does not need it).
     """
-    return spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no")
-    )
+    lines = read_text(spark, path)
+    name = F.col("file_name" if "file_name" in lines.columns else "_metadata.file_path")
+    return lines.select("value", name.cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"))
 
 
 def ingest_people_files(

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablescope.functions.aggregates import sum_or_zero
 from tablescope.plans.people import validate_people_lines
 from tablescope.session import checkpoint_dir
 from tablescope.sources.files import read_if_exists
@@ -89,7 +90,7 @@ def daily_loads(spark, ledger: str) -> DataFrame:
     known = known if known is not None else spark.createDataFrame([], LEDGER_SCHEMA)
     good = F.col("bad_lines") == 0
     days = known.groupBy("load_no", "load_day").agg(
-        F.count_if(good).alias("accepted_files"), F.count_if(~good).alias("rejected_files"), F.coalesce(F.sum(F.when(good, F.col("row_num"))), F.lit(0)).alias("added_rows")
+        F.count_if(good).alias("accepted_files"), F.count_if(~good).alias("rejected_files"), sum_or_zero(F.when(good, F.col("row_num"))).alias("added_rows")
     )
     # As many rows as there were days to load.
     return days.withColumn("target_rows", F.expr("sum(added_rows) OVER (ORDER BY load_no, load_day NULLS FIRST)"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.text import split_tokens
-from tablescope.sources.files import first_column, read_if_exists
+from tablescope.sources.files import first_column, read_if_exists, read_text
 from tablescope.sources.sinks import ensure_disjoint, write_format, write_text
 
 
@@ -44,14 +44,14 @@ def word_count_text(spark: SparkSession, source: str, target: str, pattern: str
     Returns the counts read back from the written lines.
     """
     ensure_disjoint(source, target)
-    counts = word_count(spark.read.text(source), "value", pattern)
+    counts = word_count(read_text(spark, source), "value", pattern)
     write_text(counts, target, "(%s,%s)", mode="overwrite")
     return read_count_lines(spark, target)
 
 
 def read_count_lines(spark: SparkSession, path: str) -> DataFrame:
     """Parse ``(word,count)`` text lines back into ``(word, count)``."""
-    lines = spark.read.text(path)
+    lines = read_text(spark, path)
     pattern = r"(?s)^\((.*),([0-9]+)\)\z"
     parts = F.regexp_extract("value", pattern, 1), F.regexp_extract("value", pattern, 2)
     return lines.select(parts[0].alias("word"), parts[1].cast("bigint").alias("count"))

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line, column ``value``."""
-    return spark.read.text(path)
+    """One row per line, column ``value``. Lines end at a line feed; a carriage return is part of the text."""
+    return spark.read.text(path, lineSep="\n")
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from tablescope import commands, jobs
-from tablescope.plans import warehouse
+from tablescope.plans import people, warehouse, words
 from tablescope.plans.gate import NotReadyError, wait_for_tables
 from tablescope.plans.people_loads import load_new_files, loaded_people, rejected_people_files
 from tablescope.sources.catalog import save_table
@@ -143,3 +143,14 @@ def test_commands(spark, scratch, capsys):
     assert commands.main(["load-people", f"{scratch}/landing", f"{scratch}/people", f"{scratch}/ledger"]) == 0
     assert "20260101" in capsys.readouterr().out
     assert set(commands.COMMANDS) == set(commands.parser()._subparsers._group_actions[0].choices)
+
+
+def test_text_lines_end_at_line_feeds_only(spark, scratch):
+    # Made-up lines for the test.
+    os.makedirs(f"{scratch}/text/file_name=f%3A1")
+    with open(f"{scratch}/text/file_name=f%3A1/p.txt", "wb") as file:
+        file.write(b"a\rb,c\nann 31\r\n")
+    counts = words.word_count_text(spark, f"{scratch}/text", f"{scratch}/counts")
+    assert _rows(counts) == [("a\rb", 1), ("ann 31\r", 1), ("c", 1)]
+    rejected = people.ingest_people_files(spark, f"{scratch}/text", f"{scratch}/rows")
+    assert [(r.file_name, r.bad_lines) for r in rejected.collect()] == [("f:1", 2)]
