@@ -1,16 +1,15 @@
 """Toxicity by compression: is a passage closer to toxic text or to ordinary text?
 
-Two zstandard dictionaries are built from labelled text. Both hold the same ordinary
-passages; in front of them, one has the word beginnings that set toxic documents
-apart and the other has neutral filling. Every text is compressed window by
-window with both, and a window that resembles toxic text comes out shorter with
-the toxic dictionary. The largest savings of a text, calibrated on the labelled
-sample, give its score.
+Two zstandard dictionaries are built from passages of labelled text. The ordinary one holds
+ordinary passages, the toxic one also passages of toxic texts: those with most of what
+recurs in toxic texts and hardly in others, which ordinary text compresses badly. Every
+text is compressed window by window with both, and a window that resembles toxic text comes
+out shorter with the toxic dictionary. The largest savings of a text, calibrated on
+the labelled sample, give its score.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,31 +22,76 @@ from tablescope.llm.labels import Sample, fit_logistic, labelled_sample
 
 #: Bytes of a window, and from one window to the next.
 WINDOW, HOP = 40, 28
-#: Ordinary text in each dictionary.
-ORDINARY_BYTES = 24_000
-#: A word beginning marks toxic text if this share of toxic documents (and at least 3) have it, and it is so many times as common there.
-MARK_SHARE, MARK_RATIO = 0.024, 30
+#: Bytes of a toxic passage, of all of them together, and of the ordinary passages.
+PASSAGE, TOXIC_BYTES, ORDINARY_BYTES = 24, 6_000, 200_000
+#: Sequences of so many bytes are compared; one speaks for toxic text if at least so many toxic texts have it, so many times as often as others.
+SEQUENCE, LEAST_TEXTS, LEAST_RATIO = 6, 3, 4
+#: Passages are taken until one is worth less than this share of the first.
+LEAST_WORTH = 0.01
 #: Short windows keep their letters as they are, so that each matched one counts.
 _PARAMETERS = zstandard.ZstdCompressionParameters(
-    strategy=zstandard.STRATEGY_FAST, min_match=5, window_log=15, hash_log=17, chain_log=14, search_log=4, write_content_size=0, write_dict_id=0
+    strategy=zstandard.STRATEGY_FAST, min_match=SEQUENCE, window_log=20, hash_log=19, chain_log=16, search_log=4, write_content_size=0, write_dict_id=0
 )
 THRESHOLD = 0.7
 
 
-def toxic_beginnings(texts: list[bytes], labels: np.ndarray) -> list[bytes]:
-    """Word beginnings of 4 to 9 bytes, rarest first, that many toxic texts have and ordinary ones hardly.
+def sequences(text: bytes) -> np.ndarray:
+    """Every ``SEQUENCE`` consecutive bytes as one number."""
+    data = np.frombuffer(text, np.uint8).astype(np.uint64)
+    size = max(0, len(data) - SEQUENCE + 1)
+    return sum((data[k : k + size] << np.uint64(8 * k) for k in range(SEQUENCE)), np.zeros(size, np.uint64))
 
-    Of beginnings that extend each other, the longest that keeps most documents stays.
+
+def toxic_passages(texts: list[bytes], labels: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The passages of toxic texts that ordinary text resembles least, best first, and the telling sequences in them.
+
+    A sequence is worth more the more toxic texts have it and the rarer it is in others. Once a
+    passage is taken, what it holds is worth nothing in further ones.
     """
-    found: tuple[Counter, Counter] = Counter(), Counter()
-    for text, label in zip(texts, labels):
-        found[label].update({b" " + word[:k] for word in set(text.split()) for k in range(4, min(9, len(word)) + 1)})
-    ordinary, toxic = found
-    least = max(3, MARK_SHARE * labels.sum())
-    good = {s: n for s, n in toxic.items() if n >= least / 2 and n >= MARK_RATIO * (ordinary[s] + 0.25)}
-    extended = {s[:k] for s in good for k in range(5, len(s)) if good.get(s[:k], 0) * 0.8 <= good[s]}
-    split = {s for s in good for k in range(5, len(s)) if s[:k] in good and good[s] < 0.8 * good[s[:k]]}
-    return sorted((s for s in good if good[s] >= least and s not in extended and s not in split), key=lambda s: (good[s], s))
+    each = [sequences(text) for text in texts]
+    known, place = np.unique(np.concatenate(each), return_inverse=True)
+    places = np.split(place, np.cumsum([len(e) for e in each])[:-1])
+    found = np.zeros((2, len(known)))
+    for label, own in zip(labels, places):
+        found[label][np.unique(own)] += 1
+    ratio = found[1] / (labels == 1).sum() / ((found[0] + 0.5) / (labels == 0).sum())
+    worth = np.where((found[1] >= LEAST_TEXTS) & (ratio > LEAST_RATIO), found[1] * np.log(np.maximum(ratio, 1)), 0)
+    telling = worth > 0
+    span = PASSAGE - SEQUENCE + 1
+    toxic = [(text, own) for text, own, label in zip(texts, places, labels) if label and len(own) >= span]
+    if not toxic:
+        return [], known[:0]
+    flat, first = np.concatenate([own for _, own in toxic]), np.cumsum([0, *(len(own) for _, own in toxic)])
+    within = np.ones(len(flat) - span + 1, bool)
+    for end in first[1:-1]:
+        within[end - span + 1 : end] = False  # would reach into the next text
+    taken, held, best = [], [], 0.0
+    while len(taken) * PASSAGE < TOXIC_BYTES:
+        sums = np.concatenate([[0], np.cumsum(worth[flat])])
+        gain = np.where(within, sums[span:] - sums[:-span], -1)
+        at = int(gain.argmax())
+        best = max(best, gain[at])
+        if gain[at] <= LEAST_WORTH * best:
+            break
+        k = int(np.searchsorted(first, at, "right")) - 1
+        taken.append(toxic[k][0][at - first[k] : at - first[k] + PASSAGE])
+        held.append(flat[at : at + span])
+        worth[held[-1]] = 0
+    used = np.unique(np.concatenate(held)) if held else np.zeros(0, np.int64)
+    return taken, known[used[telling[used]]]
+
+
+def ordinary_passages(texts: list[bytes], telling: np.ndarray) -> bytes:
+    """Six of every eleven words of ordinary texts, without passages that hold a telling sequence by chance and would hide it."""
+    pieces = (b" " + b" ".join(words[k : k + 6]) for words in map(bytes.split, texts) for k in range(0, len(words), 11))
+    out, size = [], 0
+    for piece in pieces:
+        if size >= 2 * ORDINARY_BYTES:
+            break
+        if not np.isin(sequences(piece), telling).any():
+            out.append(piece)
+            size += len(piece)
+    return b"".join(out)
 
 
 class ToxicityModel:
@@ -58,10 +102,12 @@ class ToxicityModel:
         self.fitted = len(set(sample.labels.tolist())) == 2
         if not self.fitted:
             return
-        toxic = b"".join(toxic_beginnings(sample.texts, sample.labels)) or b" "
-        plain = (text.split() for text, label in zip(sample.texts, sample.labels) if not label)
-        ordinary = b" ".join(b" ".join(words[k : k + 10]) for words in plain for k in range(0, len(words), 40))[:ORDINARY_BYTES]
-        self.dictionaries = b"#" * max(8, len(toxic)) + ordinary, toxic.rjust(8) + ordinary
+        passages, telling = toxic_passages(sample.texts, sample.labels)
+        # The best passages come last: of equal sequences the later one is found.
+        toxic = b"".join(reversed(passages)).rjust(8)
+        ordinary = ordinary_passages([text for text, label in zip(sample.texts, sample.labels) if not label], telling)
+        shared, more = ordinary[:ORDINARY_BYTES], ordinary[ORDINARY_BYTES : ORDINARY_BYTES + len(toxic)]
+        self.dictionaries = more.ljust(len(toxic), b"#") + shared, toxic + shared
         self.weights = fit_logistic(np.array([self.savings(text) for text in sample.texts]), sample.labels)
 
     def __getstate__(self) -> dict:
