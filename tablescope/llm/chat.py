@@ -27,6 +27,15 @@ def unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("<\\|"), F.lit(OPEN)), F.lit("\\\\"), F.lit("\\"))
 
 
+def escape_name(name: Column) -> Column:
+    """A role or part type, which may hold neither the opening nor the closing mark."""
+    return F.replace(escape(name), F.lit(CLOSE), F.lit("|\\>"))
+
+
+def unescape_name(name: Column) -> Column:
+    return F.replace(F.replace(F.replace(name, F.lit("<\\|"), F.lit(OPEN)), F.lit("|\\>"), F.lit(CLOSE)), F.lit("\\\\"), F.lit("\\"))
+
+
 def text_content(text: Column | str) -> Column:
     """A plain text as the content of a message."""
     column = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
@@ -35,7 +44,17 @@ def text_content(text: Column | str) -> Column:
 
 def _visit(part: Column) -> Column:
     """The text of one part: itself, escaped, or a placeholder."""
-    return F.when(part["type"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit(f"{OPEN}part:"), escape(F.coalesce(part["type"], F.lit("unknown"))), F.lit(CLOSE)))
+    return F.when(part["type"] == "text", escape(F.coalesce(part["text"], F.lit("")))).otherwise(F.concat(F.lit(f"{OPEN}part:"), escape_name(F.coalesce(part["type"], F.lit("unknown"))), F.lit(CLOSE)))
+
+
+def _joined(pieces: Column) -> Column:
+    """The visited parts as one text; an opening mark that two text parts would form together is escaped, too."""
+
+    def add(said: Column, piece: Column) -> Column:
+        forms_mark = said.endswith(OPEN[0]) & piece.startswith(OPEN[1])
+        return F.concat(said, F.when(forms_mark, "\\").otherwise(""), piece)
+
+    return F.aggregate(pieces, F.lit(""), add)
 
 
 def _piece(text: Column, loss: Column) -> Column:
@@ -60,11 +79,11 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     )
     turns = messages.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-        F.array_join(F.transform(parts, _visit), "").alias("said"), attached.alias("attached"),
+        _joined(F.transform(parts, _visit)).alias("said"), attached.alias("attached"),
     )
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "said", "attached"))).alias("turns"))
     pieces = F.flatten(F.transform("turns", lambda t: F.array(
-        _piece(F.concat(F.lit(OPEN), escape(t["role"]), F.lit(f"{CLOSE}\n")), F.lit(False)),
+        _piece(F.concat(F.lit(OPEN), escape_name(t["role"]), F.lit(f"{CLOSE}\n")), F.lit(False)),
         _piece(t["said"], t["role"] == "assistant"),
         _piece(F.lit(f"{END}\n"), F.lit(False)),
     )))
@@ -81,6 +100,6 @@ def read_back(formatted: Column | str) -> Column:
 
     def message(held: Column) -> Column:
         role, text = (F.split(held, r"\|>\n", 2)[k] for k in (0, 1))
-        return F.struct(unescape(F.substring(role, F.lit(len(OPEN) + 1), F.length(role))).alias("role"), unescape(text).alias("text"))
+        return F.struct(unescape_name(F.substring(role, F.lit(len(OPEN) + 1), F.length(role))).alias("role"), unescape(text).alias("text"))
 
     return F.transform(F.slice(messages, 1, F.size(messages) - 1), message)
