@@ -258,7 +258,8 @@ def test_written_report_is_clustered_by_table(spark, scratch):
     source = FolderTables(spark, scratch)
     location = f"{scratch}/clustered"
     reports.write_report(reports.fill_rate_rows(meta, source, "shop"), "clustered_test", location=location)
-    rows = spark.read.parquet(location).select("table_name", "field_sort", F.input_file_name().alias("f")).collect()
+    rows = spark.table("clustered_test").select("table_name", "field_sort", F.input_file_name().alias("f")).collect()
+    assert rows and all(location in r.f for r in rows)
     files_of = {}
     for r in rows:
         files_of.setdefault(r.table_name, set()).add(r.f)
