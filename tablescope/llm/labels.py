@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 #: Labelled documents of each class that a classifier is fitted on, at most.
 CLASS_DOCUMENTS = 800
-#: Longer texts are not used for fitting.
+#: Characters of a text that fitting uses, at most.
 LONGEST_TEXT = 20_000
 
 
@@ -24,17 +24,23 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, each: int = CLASS_DOCUMENTS) -> Sample:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, each: int = CLASS_DOCUMENTS, pieces: bool = False) -> Sample:
     """Texts and 0/1 labels of at most ``each`` documents of either class, none of them held out.
 
     Which ones depends only on their ids. Of texts that share most of their
     longer words only the first is used, since a family of copies would pass its
-    own words off as marks of its label. Null texts and labels are left out.
+    own words off as marks of its label. Null texts and labels are left out, and
+    repeated ids count once. With ``pieces``, a text longer than ``LONGEST_TEXT`` gives one
+    piece of that length, from a place that its id decides; without, it is left out, as
+    what earned it the label may stand elsewhere.
     """
     usable = labels.select("doc_id", F.col(label).alias("label")).where(~held_out())
     chosen = [usable.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(each) for k in (0, 1)]
-    texts = docs.select("doc_id", "text").where(F.length("text").between(1, LONGEST_TEXT))
-    rows = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").collect()
+    n = F.length("text")
+    piece = F.substring("text", F.pmod(F.xxhash64("doc_id"), F.greatest(n - LONGEST_TEXT + 1, F.lit(1))).cast("int") + 1, F.lit(LONGEST_TEXT))
+    texts = docs.where(n > 0 if pieces else n.between(1, LONGEST_TEXT)).select("doc_id", piece.alias("text"))
+    found = texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    rows = found.groupBy("doc_id").agg(F.min("text").alias("text"), F.min("label").alias("label")).collect()
     kept, marks, seen = [], [], set()
     for row in sorted(rows, key=lambda r: (r.doc_id, r.text)):
         words = {w for w in row.text.split() if len(w) > 7}

@@ -22,22 +22,33 @@ from tablescope.llm.text import text_buffer
 VECTOR, FILTERS, WIDTH, STRIDE = 6, 12, 8, 3
 #: Bytes of a chunk; neighbouring chunks overlap by ``WIDTH``.
 CHUNK = 1 << 15
-#: Bytes over which repetition is measured, and the distances tried.
-SPAN, DISTANCES = 96, range(2, 40)
+#: Bytes over which repetition is measured, the fewest that count as a whole span, and the distances tried.
+SPAN, LEAST_SPAN, DISTANCES = 96, 48, range(2, 40)
 ROUNDS, BATCH, RATE = 12, 64, 0.01
 THRESHOLD = 0.5
 
 
 def repetition(text: np.ndarray) -> float:
-    """The largest share of a span's bytes that recur at one distance."""
-    best = 0
+    """The largest share of a span's bytes that recur at one distance.
+
+    Spans cover the text up to its last byte. A shorter text is one span, and the
+    fewer bytes it can compare, the less their agreement says.
+    """
+    best = 0.0
     for distance in DISTANCES:
-        if len(text) < SPAN + distance:
-            break
         same = text[distance:] == text[:-distance]
-        spans = same[: len(same) // SPAN * SPAN].reshape(-1, SPAN)
-        best = max(best, int(np.count_nonzero(spans, axis=1).max()))
-    return best / SPAN
+        if len(same) >= SPAN:
+            spans = same[: len(same) // SPAN * SPAN].reshape(-1, SPAN)
+            most = max(np.count_nonzero(spans, axis=1).max(), np.count_nonzero(same[-SPAN:])) / SPAN
+        else:
+            most = np.count_nonzero(same) / max(len(same), LEAST_SPAN)
+        best = max(best, float(most))
+    return best
+
+
+def padded(text: np.ndarray) -> np.ndarray:
+    """The text and ``WIDTH`` zeros, so that the filters see its last byte and texts shorter than themselves."""
+    return np.concatenate([text, np.zeros(WIDTH, np.uint8)])
 
 
 def _squash(x: np.ndarray) -> np.ndarray:
@@ -61,9 +72,7 @@ class QualityModel:
             self._fit(sample, rng)
 
     def _largest(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's largest response to the text, and where its window begins."""
-        if len(text) < WIDTH:
-            text = np.concatenate([text, np.zeros(WIDTH - len(text), np.uint8)])
+        """Each filter's largest response to a padded text, and where its window begins."""
         most, where = np.full(FILTERS, -np.inf, np.float32), np.zeros(FILTERS, np.int64)
         for at in range(0, len(text) - WIDTH + 1, CHUNK):
             chunk = text[at : at + CHUNK + WIDTH]
@@ -77,8 +86,9 @@ class QualityModel:
 
     def _fit(self, sample: Sample, rng: np.random.Generator) -> None:
         """Adam on the log loss; the largest response passes its gradient to its window alone."""
-        texts = [np.frombuffer(t + bytes(WIDTH), np.uint8) for t in sample.texts]
+        texts = [np.frombuffer(t, np.uint8) for t in sample.texts]
         again = np.array([repetition(t) for t in texts], np.float32)
+        texts = [padded(t) for t in texts]
         weight = np.where(sample.labels == 1, 0.5 / self.constant, 0.5 / (1 - self.constant))
         weights = [self.vectors, self.filters, self.shift, self.output, self.bias]
         first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
@@ -109,7 +119,7 @@ class QualityModel:
         """Probability of label 1 for the bytes of a whole text."""
         if not self.fitted:
             return self.constant
-        held = np.append(_squash(self._largest(text)[0] + self.shift), repetition(text))
+        held = np.append(_squash(self._largest(padded(text))[0] + self.shift), repetition(text))
         return float(1 / (1 + np.exp(-np.clip(held @ self.output + self.bias[0], -30, 30))))
 
 
@@ -120,7 +130,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     the held-out third, trains the network. Every text is scored as a whole;
     null counts as empty. Repeated rows stay; other columns are ignored.
     """
-    model = QualityModel(labelled_sample(docs, labels, "quality"))
+    model = QualityModel(labelled_sample(docs, labels, "quality", pieces=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
