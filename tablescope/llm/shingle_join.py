@@ -120,9 +120,11 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
 def _tiles(sets: DataFrame, percent: int) -> DataFrame:
     """``doc_id`` and ``tile`` for each set that shares a key with a different one."""
     keyed = sets.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
-    crowd = keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"), F.sum(F.xxhash64("doc_id").bitwiseAND(2**40 - 1)).alias("who")).where("n > 1")
+    halves = [F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), shift).bitwiseAND(2**32 - 1) for seed in range(2) for shift in (0, 32)]
+    who = [F.sum(half).alias(f"who{k}") for k, half in enumerate(halves)]
+    crowd = keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"), *who).where("n > 1")
     # Keys that bring the same documents together make the same tile; one of them will do.
-    crowd = crowd.groupBy("n", "total", "who").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("total") / TILE_SHINGLES).cast("int").alias("blocks"))
+    crowd = crowd.groupBy("n", "total", *(f"who{k}" for k in range(len(who)))).agg(F.min("key").alias("key")).select("key", F.ceil(F.col("total") / TILE_SHINGLES).cast("int").alias("blocks"))
     band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100.0 / percent)) + 1e-9)
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.xxhash64("key", "band", F.least(block, j), F.greatest(block, j)))
