@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors of a chunk, queries of a block, dimensions summed at a time.
-CHUNK_VECTORS, BLOCK_QUERIES, BLOCK_DIMENSIONS = 16_384, 512, 16
+CHUNK_VECTORS, BLOCK_QUERIES, BLOCK_DIMENSIONS = 16_384, 8_192, 16
 
 
 def best_matches(own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -57,9 +57,10 @@ def search(vectors: DataFrame, queries: Column, k: int = 10, scale: int = 1024)
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of
     the quantised vectors; ties go to the smaller id. A query is no match for
     itself. Vectors that are null, empty or hold a null or non-finite component take no
-    part, and vectors of different lengths don't match. Other columns are ignored.
+    part, and vectors of different lengths don't match. Rows without
+    ``vec_id`` take no part either. Other columns are ignored.
     """
-    held = vectors.select("vec_id", quantised("embedding", scale).alias("v"), queries.alias("asks")).where("v is not null").withColumn("size", F.size("v"))
+    held = vectors.select("vec_id", quantised("embedding", scale).alias("v"), queries.alias("asks")).where("v is not null and vec_id is not null").withColumn("size", F.size("v"))
     counts = held.agg(F.count("*").alias("n"), F.count_if("asks").alias("q")).first()
     chunks, blocks = max(1, -(-counts.n // CHUNK_VECTORS)), max(1, -(-counts.q // BLOCK_QUERIES))
 
