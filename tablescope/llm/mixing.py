@@ -69,7 +69,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], budget_share: float, epo
     before it, in its leaf's seeded order, are less than the leaf's budget, so a leaf
     exceeds it by less than one document. The choice depends on the seed and ids alone, or
     on the whole row where the id is null.
-    All columns are returned.
+    All columns are returned; an ``epoch`` that ``docs`` already has gives way to the new one.
     """
     levels = list(levels)
     columns = docs.columns
@@ -97,4 +97,4 @@ def mix_sources(docs: DataFrame, levels: Sequence[str], budget_share: float, epo
     # In epoch e, the leaf has given e - 1 times its total before it starts anew.
     times = F.greatest(F.lit(0), F.least(F.lit(epochs), F.ceil((F.col("given") - F.col("_start") - F.col("_before")) / F.greatest("_total", F.lit(1))))).cast("int")
     chosen = begun.select("doc_id", "_order", times.alias("_times")).where("_times > 0").dropDuplicates(["doc_id", "_order"])
-    return same(docs, chosen, ["doc_id", "_order"], ["_times"]).select(*columns, F.explode(F.sequence(F.lit(1), "_times")).alias("epoch"))
+    return same(docs, chosen, ["doc_id", "_order"], ["_times"]).select(*(c for c in columns if c.lower() != "epoch"), F.explode(F.sequence(F.lit(1), "_times")).alias("epoch"))

@@ -232,3 +232,23 @@ def test_empty_tables(no_docs):
     assert shingle_join.similar_groups(no_docs).count() == 0
     assert prefix_token_counts(no_docs).count() == pack_documents(no_docs).count() == fingerprints(no_docs).count() == 0
     assert mix_sources(no_docs.withColumn("n_tokens", F.lit(1)), ["n"], 0.5).count() == 0
+
+
+def test_mix_replaces_an_epoch_column(spark, scratch):
+    docs = spark.createDataFrame([(k, "a", 10, "old") for k in range(6)], "doc_id long, lang string, n_tokens long, Epoch string")
+    mix_sources(docs, ["lang"], 2.0, epochs=2).write.parquet(f"{scratch}/mix")
+    got = spark.read.parquet(f"{scratch}/mix")
+    assert got.columns == ["doc_id", "lang", "n_tokens", "epoch"] and {r.epoch for r in got.collect()} == {1, 2}
+
+
+def test_fingerprints_of_repeated_rows_and_rows_without_id(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, "x"), (2, "a b c"), (3, None), (3, "")]
+    got = fingerprints(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0) for r in got) == [0, 0, 1, 1, 2, 3, 3]
+    assert len({tuple(r.fingerprint) for r in got}) == 3
+
+
+def test_search_without_vectors_or_ids(spark):
+    held = spark.createDataFrame([(0, [1.0, 2.0]), (None, [3.0, 1.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<double>")
+    assert {r.vec_id for r in search(held, F.col("vec_id") == 0).collect()} == {1}
+    assert search(held.limit(0), F.col("vec_id") == 0).count() == 0
