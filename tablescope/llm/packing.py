@@ -28,9 +28,9 @@ END_OF_DOCUMENT = 1
 #: Documents whose rests are packed together.
 BUCKET_DOCUMENTS = 5_000
 #: Words that a Python worker remembers at most, and encodes at a time.
-HELD_WORDS = 2_000_000
+HELD_WORDS = 300_000
 #: Texts encoded at a time, in characters.
-PART_CHARS = 4 << 20
+PART_CHARS = 2 << 20
 
 
 class WordIds(dict):
@@ -43,8 +43,10 @@ class WordIds(dict):
     def learn(self, words: set[str]) -> None:
         new = list(words.difference(self))
         if len(self) + len(new) > HELD_WORDS:
+            # Words that come again soon are mostly among those at hand; they needn't be encoded anew.
+            still = {word: self[word] for word in words.intersection(self)}
             self.clear()
-            new = list(words)
+            self.update(still)
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
