@@ -34,6 +34,8 @@ DEFAULT_DATABASE = "ods_member"
 DICTIONARY_DATABASE = "dw_core"
 #: Tables that the jobs of the default database read, with the rows that each needs at least.
 SOURCE_TABLES = dict.fromkeys(("member_profile", "score_rows", "word_lines", "person_lines", "person_json", "member_tags_wide"), 3)
+#: Size of the files that a stream of scores takes at a time, oldest first.
+STREAM_BATCH_BYTES = 1 << 30
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -439,7 +441,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str, every: str | None =
 def streaming_name_counts(spark: SparkSession, data_dir: str, every: str | None = None) -> DataFrame:
     """Running row count per name over ``score_rows`` read as a stream."""
     result, checkpoint = _stream_dirs(spark, "streaming_name_counts", data_dir)
-    stream = table_stream(spark, data_dir, "score_rows", max_files_per_trigger=1)
+    stream = table_stream(spark, data_dir, "score_rows", max_bytes_per_trigger=STREAM_BATCH_BYTES)
     return streams.stream_key_counts(stream, result, checkpoint, "name", every=every)
 
 

@@ -15,17 +15,22 @@ def file_stream(
     glob: str | None = None,
     schema=None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Files of ``folder`` (optionally only those matching ``glob``) as a stream.
 
     Without a ``schema`` it is taken from the files present now. Files are
-    picked up oldest first; ``max_files_per_trigger`` bounds a micro-batch.
+    picked up oldest first; ``max_files_per_trigger`` or ``max_bytes_per_trigger``
+    bounds a micro-batch. Every micro-batch has a fixed cost, so many small files are better
+    bounded by bytes.
     """
     reader = spark.readStream.format(fmt)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if schema is None:
         batch_reader = spark.read.format(fmt)
         if glob:
@@ -34,14 +39,25 @@ def file_stream(
     return reader.schema(schema).load(folder)
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
+) -> DataFrame:
     """The Parquet files of ``table`` in ``folder`` as a stream, later arrivals included.
 
     A table is a folder ``<table>`` or ``<table>.parquet``, or a file of the latter name; further files
     may be numbered, ``<table>_2.parquet``. Tables whose names only begin alike are left alone.
     """
     names = ",".join((table, f"{table}.parquet", f"{table}_[0-9]*.parquet"))
-    return file_stream(spark, f"{folder.rstrip('/')}/{{{names}}}", max_files_per_trigger=max_files_per_trigger)
+    return file_stream(
+        spark,
+        f"{folder.rstrip('/')}/{{{names}}}",
+        max_files_per_trigger=max_files_per_trigger,
+        max_bytes_per_trigger=max_bytes_per_trigger,
+    )
 
 
 def run(
