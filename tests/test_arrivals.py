@@ -33,6 +33,7 @@ def _scores(spark, folder, files):
 @pytest.mark.parametrize("job, expected", [
     ("streaming_name_counts", {("a", 5), *((f"n{k}", 1) for k in range(5))}),
     ("streaming_score_average", {("a", 2.0), *((f"n{k}", None) for k in range(5))}),
+    ("streaming_score_arrivals", {(datetime.date(2026, 1, 1), k, 6 if k == 0 else 1) for k in range(5)}),
 ])
 def test_small_files_share_a_batch(spark, scratch, monkeypatch, job, expected):
     _scores(spark, scratch, 5)
