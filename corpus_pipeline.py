@@ -19,6 +19,8 @@ from tablescope.session import fresh_dir
 
 #: Share of the cleaned tokens that the mix keeps: sources far above their weight lose some.
 KEPT_SHARE = 0.9
+#: Words that a worker remembers while packing: few, since its memory is still taken by the stages before.
+HELD_WORDS = 300_000
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs, held_words=HELD_WORDS)
 
 
 STAGES = [

@@ -27,8 +27,8 @@ WINDOW = 2048
 END_OF_DOCUMENT = 1
 #: Documents whose rests are packed together.
 BUCKET_DOCUMENTS = 5_000
-#: Words that a Python worker remembers at most, and encodes at a time.
-HELD_WORDS = 300_000
+#: Words that a Python worker remembers at most, unless the caller says otherwise.
+HELD_WORDS = 2_000_000
 #: Texts encoded at a time, in characters.
 PART_CHARS = 2 << 20
 
@@ -36,13 +36,14 @@ PART_CHARS = 2 << 20
 class WordIds(dict):
     """Maps a word to its packed little-endian token ids."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = HELD_WORDS):
+        self.most = most
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
 
     def learn(self, words: set[str]) -> None:
         new = list(words.difference(self))
-        if len(self) + len(new) > HELD_WORDS:
+        if len(self) + len(new) > self.most:
             # Words that come again soon are mostly among those at hand; they needn't be encoded anew.
             still = {word: self[word] for word in words.intersection(self)}
             self.clear()
@@ -54,9 +55,9 @@ class WordIds(dict):
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, most: int) -> WordIds:
     """The tokenizer's known words, kept by each Python worker."""
-    return WordIds(path)
+    return WordIds(path, most)
 
 
 class OpenWindows:
@@ -108,7 +109,7 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return window, offset
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW, end_id: int = END_OF_DOCUMENT) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int = WINDOW, end_id: int = END_OF_DOCUMENT, held_words: int = HELD_WORDS) -> DataFrame:
     """Deal every document's tokens, and ``end_id`` after them, to sequences.
 
     Returns one row per piece: ``doc_id``, ``start`` (tokens of the document
@@ -117,7 +118,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     A null or empty text is its end alone. Repeated rows are packed as often as
     they stand; other columns are ignored. ``vocabulary`` is a tokenizer
     file whose tokens don't cross white space, by default ``word_bpe_49k.json`` in
-    the folder ``TOKENIZER_DIR``.
+    the folder ``TOKENIZER_DIR``. Each Python worker remembers the ids of up to ``held_words``
+    words, about 250 bytes each; with fewer, rare words are encoded more often.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = docs.select("doc_id", "text")
@@ -125,7 +127,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_ids(vocabulary)
+        known = word_ids(vocabulary, held_words)
         for batch in batches:
             texts, out, low = pc.fill_null(batch.column("text"), ""), [], 0
             ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))

@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import corpus_pipeline
 from tablescope.llm.packing import WordIds
 
 
@@ -17,7 +18,7 @@ class Counting:
 
 def test_words_in_use_stay_and_others_go():
     known = WordIds.__new__(WordIds)
-    known.tokenizer = Counting()
+    known.tokenizer, known.most = Counting(), corpus_pipeline.HELD_WORDS
     common = {f"common{k}" for k in range(1_000)}
     for part in range(50):
         rare = {f"rare{part}-{k}" for k in range(10_000)}
