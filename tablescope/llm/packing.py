@@ -9,6 +9,7 @@ finds the tightest open window.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from struct import pack
@@ -31,28 +32,73 @@ BUCKET_DOCUMENTS = 5_000
 HELD_WORDS = 2_000_000
 #: Texts encoded at a time, in characters.
 PART_CHARS = 2 << 20
+#: Words encoded as one text.
+JOINED_WORDS = 50
+MARKS = ".,;:!?&*$%#"
+# Up to U+012F no letter turns into a letter and an accent when it is lower-cased or normalized.
+_LATIN = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+"
+_LETTERS, _MARKED = re.compile(_LATIN), re.compile(f"({_LATIN})([{re.escape(MARKS)}]+)")
 
 
 class WordIds(dict):
     """Maps a word to its packed little-endian token ids."""
 
+    #: Whether a token closes a run of letters, by token id; None if the vocabulary doesn't show it.
+    closing: np.ndarray | None = None
+
     def __init__(self, path: str, most: int = HELD_WORDS):
         self.most = most
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        suffix, splitter = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.pre_tokenizer
+        if suffix and splitter and all(len(splitter.pre_tokenize_str(f"a{mark}")) == 2 for mark in MARKS):
+            ids = self.tokenizer.get_vocab()
+            self.closing = np.zeros(max(ids.values()) + 1, bool)
+            self.closing[[k for token, k in ids.items() if token.endswith(suffix)]] = True
 
     def learn(self, words: set[str]) -> None:
-        new = list(words.difference(self))
-        if len(self) + len(new) > self.most:
+        # Asked word by word: a set's own difference would go through all that is remembered.
+        new, marked = [word for word in words if word not in self], {}
+        if self.closing is not None:
+            # The letters before a mark are mostly a word that stands alone elsewhere.
+            marked = {word: found.groups() for word in new if (found := _MARKED.fullmatch(word))}
+            parts = {part for both in marked.values() for part in both if part not in self}
+            new = [*parts, *(word for word in new if word not in marked and word not in parts)]
+        if len(self) + len(new) + len(marked) > self.most:
             # Words that come again soon are mostly among those at hand; they needn't be encoded anew.
-            still = {word: self[word] for word in words.intersection(self)}
+            at_hand = words.union(*marked.values())
+            still = {word: self[word] for word in at_hand if word in self}
             self.clear()
             self.update(still)
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
+        self._encode(new if self.closing is None else self._encode_joined(new))
+        for word, (letters, marks) in marked.items():
+            self[word] = self[letters] + self[marks]
+
+    def _encode(self, words: list[str]) -> None:
+        for at in range(0, len(words), 10_000):
+            part = words[at : at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self[word] = pack(f"<{len(found.ids)}I", *found.ids)
 
+    def _encode_joined(self, words: list[str]) -> list[str]:
+        """Encode words of letters alone, many in one text, which takes half the time; return the others."""
+        plain, rest = [], []
+        for word in words:
+            (plain if _LETTERS.fullmatch(word) else rest).append(word)
+        for at in range(0, len(plain), 10_000):
+            texts = [plain[k : k + JOINED_WORDS] for k in range(at, min(at + 10_000, len(plain)), JOINED_WORDS)]
+            for text, found in zip(texts, self.tokenizer.encode_batch_fast([" ".join(t) for t in texts], add_special_tokens=False)):
+                ids = np.array(found.ids, "<u4")
+                ends = 4 * np.flatnonzero(self.closing[ids]) + 4
+                if len(ends) != len(text):
+                    rest += text
+                    continue
+                held, begin = ids.tobytes(), 0
+                for word, end in zip(text, ends.tolist()):
+                    self[word] = held[begin:end]
+                    begin = end
+        return rest
+
 
 @lru_cache(maxsize=2)
 def word_ids(path: str, most: int) -> WordIds:
