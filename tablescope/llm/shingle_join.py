@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.llm.components import connected_components
@@ -119,20 +119,23 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
 
 def _tiles(sets: DataFrame, percent: int) -> DataFrame:
     """``doc_id`` and ``tile`` for each set that shares a key with a different one."""
-    keyed = sets.select("doc_id", "n_shingles", F.explode("keys").alias("key"))
+    # Counting crowds and finding their members read the same shuffled rows.
+    keyed = sets.select("doc_id", "n_shingles", F.explode("keys").alias("key")).where("key is not null").repartition("key")
     halves = [F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), shift).bitwiseAND(2**32 - 1) for seed in range(2) for shift in (0, 32)]
     who = [F.sum(half).alias(f"who{k}") for k, half in enumerate(halves)]
     crowd = keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("total"), *who).where("n > 1")
     # Keys that bring the same documents together make the same tile; one of them will do.
-    crowd = crowd.groupBy("n", "total", *(f"who{k}" for k in range(len(who)))).agg(F.min("key").alias("key")).select("key", F.ceil(F.col("total") / TILE_SHINGLES).cast("int").alias("blocks"))
+    crowd = crowd.groupBy("n", "total", *(f"who{k}" for k in range(len(who)))).agg(F.min("key").alias("key")).select("key", "n", F.ceil(F.col("total") / TILE_SHINGLES).cast("int").alias("blocks"))
     band = F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(100.0 / percent)) + 1e-9)
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.xxhash64("key", "band", F.least(block, j), F.greatest(block, j)))
-    one, cut = F.col("blocks") == 1, F.col("blocks") > 1
-    met = keyed.join(crowd, "key")
     # Sets within the similarity lie in the same size band or the next one.
-    banded = met.where(cut).withColumn("band", F.explode(F.array(band, band + 1))).select("doc_id", F.explode(pairs).alias("tile"))
-    return met.where(one).select("doc_id", F.col("key").alias("tile")).union(banded)
+    banded = F.transform(F.array(band, band + 1), lambda near: F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.xxhash64("key", near, F.least(block, j), F.greatest(block, j))))
+    # A crowd whose members all stand in one larger crowd brings nothing new together.
+    largest = F.max(F.struct("n", "key")).over(Window.partitionBy("doc_id"))["key"]
+    in_crowd = Window.partitionBy("key")
+    met = keyed.join(crowd, "key").withColumn("largest", largest)
+    met = met.withColumn("low", F.min("largest").over(in_crowd)).withColumn("high", F.max("largest").over(in_crowd)).where("low <> high or low = key")
+    return met.select("doc_id", F.explode(F.when(F.col("blocks") == 1, F.array("key")).otherwise(F.flatten(banded))).alias("tile"))
 
 
 def similar_groups(docs: DataFrame, n_words: int = SHINGLE_WORDS, percent: int = 75) -> DataFrame:

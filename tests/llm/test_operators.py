@@ -111,6 +111,14 @@ def test_similar_groups(docs, texts, monkeypatch, tile):
     assert got == {k: (len(s), g) for k, (s, g) in enumerate(zip(sets, group))}
 
 
+def test_copies_with_small_changes_meet_once(spark):
+    words = [f"w{k}" for k in range(400)]
+    texts = [" ".join([*words[: 100 * k], f"changed{k}", *words[100 * k + 1 :]]) for k in range(4)]
+    sets = shingle_join.shingle_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    met = shingle_join._tiles(sets, 75).collect()
+    assert sorted(r.doc_id for r in met) == [0, 1, 2, 3] and len({r.tile for r in met}) == 1
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(200).select((F.col("id") + 1).alias("a"), F.col("id").alias("b"))
     assert {r.component for r in connected_components(links).collect()} == {0}
